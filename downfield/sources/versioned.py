@@ -1,0 +1,132 @@
+"""Tables replaced by whole versions, so readers never see a half-written one.
+
+A table lives in a folder. Every write goes to a fresh version folder and
+becomes visible only when a row naming it is appended to the table's commit
+log, a small Parquet dataset beside the data. Readers take the newest
+committed version of each partition. This gives three properties the star
+load and the current-plays table need on any file system Spark writes to:
+
+* a reader sees either the old or the new table, never a partial write;
+* a table is never overwritten while it is being read (a replacement is
+  written next to it and then switched to);
+* a job stopped before its commit leaves the table unchanged, so a rerun
+  simply writes again.
+
+With `partition_col` set, each value of that column is its own unit of
+replacement: a write replaces only the partitions it contains.
+"""
+
+from __future__ import annotations
+
+import os
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("part", T.StringType(), True),
+        T.StructField("path", T.StringType(), True),
+        T.StructField("seq", T.LongType(), False),
+    ]
+)
+_WHOLE = "__all__"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_col: str | None = None):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.partition_col = partition_col
+        self._log = os.path.join(root, "_log")
+
+    # -- reading -------------------------------------------------------
+    def create(self) -> "VersionedTable":
+        """Start an empty log, so the table is readable before its first commit."""
+        self.spark.createDataFrame([], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        return self
+
+    def _log_rows(self) -> DataFrame:
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
+
+    def live_versions(self) -> list[tuple[str, str]]:
+        """(partition, path) of the newest committed version of each partition.
+
+        One row per partition reaches the driver: a bounded list of paths.
+        """
+        latest = (
+            self._log_rows()
+            .groupBy("part")
+            .agg(F.max_by("path", "seq").alias("path"))
+            .filter(F.col("path").isNotNull())
+        )
+        return sorted((r["part"], r["path"]) for r in latest.collect())
+
+    def read(self) -> DataFrame:
+        versions = self.live_versions()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        if self.partition_col is None:
+            return self.spark.read.schema(self.schema).parquet(versions[0][1])
+        data_schema = T.StructType([f for f in self.schema.fields if f.name != self.partition_col])
+        ptype = self.schema[self.partition_col].dataType
+        parts = [
+            self.spark.read.schema(data_schema)
+            .parquet(path)
+            .withColumn(self.partition_col, F.lit(part).cast(ptype))
+            for part, path in versions
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select(*self.schema.fieldNames())
+
+    def partitions(self) -> list[str]:
+        return [p for p, _ in self.live_versions()]
+
+    # -- writing -------------------------------------------------------
+    def _append_log(self, rows: list[tuple[str, str | None]]) -> None:
+        seq = time.time_ns()
+        self.spark.createDataFrame([(p, path, seq) for p, path in rows], _LOG_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self._log)
+
+    def write_version(self, df: DataFrame) -> dict[str, str]:
+        """Write `df` to a fresh version folder without committing it.
+
+        Returns the (partition -> path) entries a later commit makes live.
+        """
+        df = df.select(*self.schema.fieldNames())
+        vdir = os.path.join(self.root, f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+        if self.partition_col is None:
+            df.write.parquet(vdir)
+            return {_WHOLE: vdir}
+        values = [r[0] for r in df.select(self.partition_col).distinct().collect()]
+        df.write.partitionBy(self.partition_col).parquet(vdir)
+        return {str(v): os.path.join(vdir, f"{self.partition_col}={v}") for v in values if v is not None}
+
+    def commit(self, entries: dict[str, str | None], replace_all: bool = False) -> None:
+        """Make written versions live; `None` paths drop partitions."""
+        rows = dict(entries)
+        if replace_all:
+            for part in self.partitions():
+                rows.setdefault(part, None)
+        if self.partition_col is None and not rows:
+            rows = {_WHOLE: None}
+        self._append_log(sorted(rows.items(), key=lambda kv: kv[0]))
+
+    def overwrite(self, df: DataFrame) -> None:
+        """Replace the whole table with `df` (an empty `df` empties it)."""
+        entries = self.write_version(df)
+        self.commit(entries, replace_all=True)
+
+    def replace_partitions(self, df: DataFrame) -> None:
+        """Replace only the partitions present in `df`."""
+        self.commit(self.write_version(df))
+
+    def drop_partitions(self, parts: list[str]) -> None:
+        self.commit({str(p): None for p in parts})
