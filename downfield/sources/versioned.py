@@ -13,7 +13,8 @@ load and the current-plays table need on any file system Spark writes to:
   simply writes again.
 
 With `partition_col` set, each value of that column is its own unit of
-replacement: a write replaces only the partitions it contains.
+replacement: a write replaces only the partitions it contains. Without
+it, appends add segments, so an append never rewrites stored rows.
 """
 
 from __future__ import annotations
@@ -43,13 +44,19 @@ class VersionedTable:
         self.schema = schema
         self.partition_col = partition_col
         self._log = os.path.join(root, "_log")
+        # Live versions as this process last committed or read them; None
+        # until known. Other processes always read the log.
+        self._live: dict[str, str] | None = None
 
     # -- reading -------------------------------------------------------
     def create(self) -> "VersionedTable":
-        """Start an empty log, so the table is readable before its first commit."""
-        self.spark.createDataFrame([], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        """Start a new, empty table at a root that does not exist yet."""
+        self._live = {}
         return self
 
+    def is_empty(self) -> bool:
+        return not self.live_versions()
+
     def _log_rows(self) -> DataFrame:
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
 
@@ -58,20 +65,24 @@ class VersionedTable:
 
         One row per partition reaches the driver: a bounded list of paths.
         """
+        if self._live is not None:
+            return sorted(self._live.items())
         latest = (
             self._log_rows()
             .groupBy("part")
             .agg(F.max_by("path", "seq").alias("path"))
             .filter(F.col("path").isNotNull())
         )
-        return sorted((r["part"], r["path"]) for r in latest.collect())
+        self._live = {r["part"]: r["path"] for r in latest.collect()}
+        return sorted(self._live.items())
 
     def read(self) -> DataFrame:
         versions = self.live_versions()
         if not versions:
             return self.spark.createDataFrame([], self.schema)
         if self.partition_col is None:
-            return self.spark.read.schema(self.schema).parquet(versions[0][1])
+            # The whole-table version plus any appended segments, in one scan.
+            return self.spark.read.schema(self.schema).parquet(*[path for _, path in versions])
         data_schema = T.StructType([f for f in self.schema.fields if f.name != self.partition_col])
         ptype = self.schema[self.partition_col].dataType
         parts = [
@@ -118,12 +129,26 @@ class VersionedTable:
         if self.partition_col is None and not rows:
             rows = {_WHOLE: None}
         self._append_log(sorted(rows.items(), key=lambda kv: kv[0]))
+        live = dict(self.live_versions())
+        for part, path in rows.items():
+            if path is None:
+                live.pop(part, None)
+            else:
+                live[part] = path
+        self._live = live
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table with `df` (an empty `df` empties it)."""
         entries = self.write_version(df)
         self.commit(entries, replace_all=True)
 
+    def append(self, df: DataFrame) -> None:
+        """Add `df` as a new segment of an unpartitioned table; stored rows are not rewritten."""
+        if self.partition_col is not None:
+            raise ValueError("append adds segments to unpartitioned tables; use replace_partitions")
+        path = self.write_version(df)[_WHOLE]
+        self.commit({f"segment-{time.time_ns()}-{uuid.uuid4().hex[:8]}": path})
+
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace only the partitions present in `df`."""
         self.commit(self.write_version(df))
