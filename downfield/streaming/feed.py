@@ -20,7 +20,10 @@ from downfield.workspace import new_run_dir
 
 
 def start_feed_upsert(spark: SparkSession, feed_path: str, table: CurrentPlaysTable, checkpoint: str, available_now=True):
-    """Start the stream; with `available_now` it processes what has landed and stops."""
+    """Start the stream over the files named like `feed_path` in its folder.
+
+    With `available_now` it processes what has landed and stops.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch)
@@ -28,7 +31,8 @@ def start_feed_upsert(spark: SparkSession, feed_path: str, table: CurrentPlaysTa
     writer = (
         spark.readStream.schema(PLAY_FEED_SCHEMA)
         .option("maxFilesPerTrigger", 1)
-        .parquet(feed_path)
+        .option("pathGlobFilter", os.path.basename(feed_path))
+        .parquet(os.path.dirname(feed_path))
         .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
     )

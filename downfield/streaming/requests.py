@@ -43,7 +43,8 @@ def start_request_scoring(spark, requests_path, plays, registry, out, checkpoint
     writer = (
         spark.readStream.schema(REQUEST_SCHEMA)
         .option("maxFilesPerTrigger", 1)
-        .parquet(requests_path)
+        .option("pathGlobFilter", os.path.basename(requests_path))
+        .parquet(os.path.dirname(requests_path))
         .writeStream.foreachBatch(answer)
         .option("checkpointLocation", checkpoint)
     )
