@@ -4,7 +4,7 @@ Jobs write below the folder named by the session's `spark.checkpoint.dir`,
 which on a cluster points at shared storage. Each run takes a fresh
 subfolder, so runs never overwrite each other. Only when the setting is
 absent (a local session, as in tests) is a private temporary folder
-created and set on the session.
+created and used for the rest of the application.
 """
 
 from __future__ import annotations
@@ -18,12 +18,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder of this session, creating a local one if unset."""
+    """The shared work folder of this session, or a private local one if the setting is absent.
+
+    `spark.checkpoint.dir` cannot be changed on a running session, so the
+    private folder is remembered per application instead of being set.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="downfield-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.get(app)
+        if root is None:
+            root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="downfield-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
