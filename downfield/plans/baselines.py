@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import os
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +16,12 @@ from downfield.operators import encoding, ranking
 from downfield.operators.search import LEAGUE_SEARCH
 from downfield.plans.features import combined_plays
 from downfield.plans.training import column_medians, impute, team_models
+from downfield.workspace import new_run_dir
 
 LOGISTIC_MAX_ITER = 5000
+# Training rows per partition of the cached logistic input: each optimizer
+# iteration is one pass, so small inputs stay in one task and large ones spread.
+LOGISTIC_ROWS_PER_PARTITION = 500_000
 
 
 def league_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +52,21 @@ def logistic_pass_run(spark: SparkSession, data_dir: str, team: str = "KST") ->
         keep=("game_id", "play_id", "label_pass"),
     )
     split = ranking.holdout(matrix, ["posteam"], list(PLAY_KEY), TEST_FRACTION, SEED).drop("_h")
+    # The team's design rows are written once; medians, scaling and the fit read them back
+    # instead of parsing the landed files again for every step.
+    split_path = os.path.join(new_run_dir(spark, "logistic"), "split")
+    split.write.parquet(split_path)
+    split = spark.read.parquet(split_path)
     width = split.agg(F.max(F.size("features"))).first()[0] or 0
     train = split.filter(F.col("split") == "train")
     filled = split.join(column_medians(train, width), "posteam", "left").withColumn("features", impute()).drop("medians")
     stats = encoding.column_stats(filled.filter(F.col("split") == "train"), width)
-    scaled = encoding.standardize(filled, stats).withColumn("x", array_to_vector("scaled")).cache()
-    train_rows = scaled.filter(F.col("split") == "train")
-    n_train = train_rows.count()
-    n_test = scaled.filter(F.col("split") == "test").count()
+    counts = split.groupBy("split").count().collect()
+    n_train = next((r["count"] for r in counts if r["split"] == "train"), 0)
+    n_test = next((r["count"] for r in counts if r["split"] == "test"), 0)
+    parts = max(1, math.ceil(n_train / LOGISTIC_ROWS_PER_PARTITION))
+    scaled = encoding.standardize(filled, stats).withColumn("x", array_to_vector("scaled"))
+    train_rows = scaled.filter(F.col("split") == "train").coalesce(parts).cache()
     lr = LogisticRegression(
         featuresCol="x",
         labelCol="label_pass",
@@ -70,7 +84,7 @@ def logistic_pass_run(spark: SparkSession, data_dir: str, team: str = "KST") ->
         .first()[0]
     )
     converged = model.summary.totalIterations < LOGISTIC_MAX_ITER
-    scaled.unpersist()
+    train_rows.unpersist()
     return spark.createDataFrame(
         [(n_train, n_test, float(acc or 0.0), bool(converged))],
         "n_train bigint, n_test bigint, accuracy double, converged boolean",
