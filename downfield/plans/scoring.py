@@ -5,9 +5,8 @@ A stored play is turned back into its team's design row: quarter becomes
 is 1 when the play's stored level equals it. Columns are ordered as at
 training; a name the play lacks is 0 and an unseen level gives 0.
 
-All teams are scored in one job: one filtered branch per model, unioned.
-The plan grows with the number of models, which suits dozens of teams; for
-many more, score batches of teams and append.
+The rows to score are written once partitioned by team; each model then
+reads only its team's files, and the branches are unioned into one result.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from downfield.config import FOREST_NUMERIC_FEATURES
 from downfield.plans.star import StarStore, stored_star
 from downfield.plans.training import ModelRegistry, impute, team_models
 from downfield.sources import tables
+from downfield.sources.by_group import read_group, write_by_group
 from downfield.workspace import new_run_dir
 
 # Stored play column behind each numeric model input.
@@ -78,20 +78,28 @@ def scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict(registry: ModelRegistry, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Predicted class per row, null for a team without a model.
 
-    Missing values are filled with the team's stored training medians.
+    Missing values are filled with the team's stored training medians. The
+    filled rows are written once partitioned by team, and each model reads
+    only its team's files, so every row is read once in all.
     """
+    spark = registry.spark
     layout = registry.read("layout").select("posteam", "labels", "medians")
-    prepared = rows.join(layout, "posteam", "left").withColumn("features", impute())
+    prepared = rows.join(layout, "posteam", "left").withColumn("features", impute()).select(*keep, "labels", "features")
+    path = os.path.join(new_run_dir(spark, "scoring-rows"), "rows")
+    write_by_group(prepared, path, "posteam", [c for c in keep if c != "posteam"])
     models = registry.load_models()
     branches = []
     for team, model in sorted(models.items()):
-        part = prepared.filter(F.col("posteam") == team).withColumn("features", array_to_vector("features"))
+        part = read_group(spark, path, prepared.schema, "posteam", team).withColumn(
+            "features", array_to_vector("features")
+        )
         scored = model.transform(part).select(
             *keep,
             F.element_at(F.col("labels"), F.col("prediction").cast("int") + 1).alias("predicted"),
         )
         branches.append(scored)
-    unmodelled = prepared.filter(~F.col("posteam").isin(list(models)) | F.col("posteam").isNull()).select(
+    stored = spark.read.schema(prepared.schema).parquet(path)
+    unmodelled = stored.filter(~F.col("posteam").isin(list(models)) | F.col("posteam").isNull()).select(
         *keep, F.lit(None).cast("string").alias("predicted")
     )
     out = unmodelled
