@@ -11,6 +11,7 @@ table never has more rows than the input.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,3 +78,57 @@ def stratified_folds(
     h = df.withColumn("_fh", key_hash(seed, *key))
     ranked = hash_rank(h, [*by, label], "_fh", key)
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_rank", "_group_rows", "_fh")
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Left join on `cols` where null matches null (still planned as an equi-join)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    # By name: the right keys are renamed, and both sides may share lineage (a self-join).
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols])
+    return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in cols])
+
+
+def ordered_rank(
+    df: DataFrame,
+    by: list[str],
+    order_cols: list[str],
+    spread_col: str,
+    buckets: int = 4096,
+) -> DataFrame:
+    """Add `_rank`: the 1-based row number in `order_cols` order (ascending, nulls first) within `by`.
+
+    The same as `row_number()` over a window per group, without sorting a
+    group in one task. `spread_col` is a numeric column of `order_cols`; the
+    columns before it form a prefix. Per group, the range of `spread_col` is
+    cut into `buckets` equal slices, so (prefix, slice) follows the order.
+    Rows are counted per (group, prefix, slice), cumulative counts give each
+    slice's offset, and rows are numbered only inside their slice. Ties in
+    the order are numbered in no fixed order, as by `row_number()`.
+    """
+    pos = order_cols.index(spread_col)
+    prefix = order_cols[:pos]
+    bounds = df.groupBy(*by).agg(
+        F.min(spread_col).cast("double").alias("_rank_lo"), F.max(spread_col).cast("double").alias("_rank_hi")
+    )
+    width = F.col("_rank_hi") - F.col("_rank_lo") + F.lit(1.0)
+    slice_of = F.least(
+        F.lit(buckets - 1).cast("bigint"),
+        F.floor((F.col(spread_col).cast("double") - F.col("_rank_lo")) / width * F.lit(float(buckets))).cast("bigint"),
+    )
+    # Nulls sort first: slice -1 (`least` would skip a null, so test for it).
+    slice_or_first = F.when(F.col(spread_col).isNull(), F.lit(-1).cast("bigint")).otherwise(slice_of)
+    b = _join_null_safe(df, bounds, by).withColumn("_rank_slice", slice_or_first)
+    b = b.drop("_rank_lo", "_rank_hi")
+    counts = b.groupBy(*by, *prefix, "_rank_slice").agg(F.count(F.lit(1)).alias("_rank_n"))
+    before = (
+        Window.partitionBy(*by)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in prefix], "_rank_slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = counts.select(*by, *prefix, "_rank_slice", F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_offset"))
+    within = Window.partitionBy(*by, *prefix, "_rank_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    return (
+        _join_null_safe(b, offsets, [*by, *prefix, "_rank_slice"])
+        .withColumn("_rank", F.col("_rank_offset") + F.row_number().over(within))
+        .drop("_rank_slice", "_rank_offset")
+    )

@@ -10,6 +10,9 @@ keys get new ids after the current maximum. Ids are deterministic:
 * plays are numbered inside their game, ordered by feed key, continuing
   from the game's last stored ordinal, and id = game id * PLAY_ID_STRIDE +
   ordinal.
+Numbering inside a season or game uses bucketed ranks
+(`ranking.ordered_rank`), so neither a big season nor a big game is sorted
+in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downfield.functions.flags import situation_flag_columns
+from downfield.operators.ranking import ordered_rank
 from downfield.schema import GAME_SCHEMA, PLAY_COLUMNS, SEASON_SCHEMA, TEAM_SCHEMA
 
 PLAY_ID_STRIDE = 10_000_000
@@ -83,12 +87,12 @@ def game_rows(plays: DataFrame, existing: DataFrame, seasons: DataFrame, teams:
     # One row per season with new games.
     before = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = Window.partitionBy("season").orderBy("week", "home_team", "away_team")
     base = _max_id(existing)
-    return (
-        new.join(offsets, "season")
-        .withColumn("id", (F.lit(base) + F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .select(*GAME_SCHEMA.fieldNames())
+    # Numbered in (week, home, away) order inside the season, in week slices, so a
+    # season holding most games is not numbered in one task.
+    ranked = ordered_rank(new.join(offsets, "season"), ["season"], ["week", "home_team", "away_team"], "week")
+    return ranked.withColumn("id", (F.lit(base) + F.col("_offset") + F.col("_rank")).cast("bigint")).select(
+        *GAME_SCHEMA.fieldNames()
     )
 
 
@@ -119,14 +123,12 @@ def play_rows(plays: DataFrame, seasons: DataFrame, teams: DataFrame, games: Dat
     resolved = resolve_keys(plays.filter(F.col("posteam").isNotNull()), seasons, teams, games)
     flags = situation_flag_columns()
     last = existing.groupBy("game_id").agg(F.max(F.col("id") % PLAY_ID_STRIDE).alias("_last"))
-    within = Window.partitionBy("game_id").orderBy("feed_game_id", "feed_play_id")
-    numbered = resolved.join(last, "game_id", "left").withColumn(
+    # Numbered in feed-key order inside the game, in play-id slices, so one game
+    # holding a third of all plays is spread over many tasks.
+    ranked = ordered_rank(resolved.join(last, "game_id", "left"), ["game_id"], ["feed_game_id", "feed_play_id"], "feed_play_id")
+    numbered = ranked.withColumn(
         "id",
-        (
-            F.col("game_id") * PLAY_ID_STRIDE
-            + F.coalesce(F.col("_last"), F.lit(0))
-            + F.row_number().over(within)
-        ).cast("bigint"),
+        (F.col("game_id") * PLAY_ID_STRIDE + F.coalesce(F.col("_last"), F.lit(0)) + F.col("_rank")).cast("bigint"),
     )
     cols = {
         "id": F.col("id"),

@@ -73,3 +73,27 @@ def test_standardize_population_deviation(spark):
     assert [round(a, 6) for a, _ in got] == [-1.224745, 0.0, 1.224745, 99]
     assert all(b == 0.0 for _, b in got)
     assert out.filter(F.size("scaled") != 2).count() == 0
+
+
+def test_ordered_rank_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    # A hot group, a small group, a null group, null and tied sort values, two prefixes.
+    rows = [(1, "a", i * 7 % 1000) for i in range(600)] + [(1, "b", i) for i in range(50)]
+    rows += [(2, "a", 5), (2, "a", None), (2, None, 3), (None, "c", 1), (None, "c", 9), (3, "z", 4), (3, "z", 4)]
+    df = spark.createDataFrame(rows, "g int, p string, v long").withColumn("k", F.monotonically_increasing_id())
+    got = ranking.ordered_rank(df, ["g"], ["p", "v"], "v", buckets=8)
+    w = Window.partitionBy("g").orderBy(F.col("p").asc_nulls_first(), F.col("v").asc_nulls_first())
+    want = df.withColumn("_want", F.row_number().over(w))
+    # Ranks form 1..n per group, and follow the order (ties may swap).
+    per_group = got.groupBy("g").agg(F.count("*").alias("n"), F.min("_rank").alias("lo"), F.max("_rank").alias("hi"))
+    assert per_group.filter("lo != 1 or hi != n").count() == 0
+    assert got.groupBy("g", "_rank").count().filter("count > 1").count() == 0
+    joined = got.join(want, ["k"]).select("_rank", "_want", got["p"], got["v"])
+    keyed = {}
+    for r in joined.collect():
+        keyed.setdefault((r["p"], r["v"]), set()).add(r["_rank"])
+    wanted = {}
+    for r in joined.collect():
+        wanted.setdefault((r["p"], r["v"]), set()).add(r["_want"])
+    assert keyed == wanted
