@@ -283,3 +283,5 @@ UNION ALL
 SELECT code, CAST(NULL AS BIGINT), CAST(id AS BIGINT) FROM second_ids
 """
 INCREMENTAL_STAR_LOAD_SQL = "WITH" + INCREMENTAL_STAR_LOAD_SQL
+# Combined plays held back from the play table because no team had the ball.
+PLAY_QUARANTINE_SQL = "WITH" + COMBINED_PLAYS_SQL + "\nSELECT * FROM combined_plays WHERE posteam IS NULL"

@@ -36,6 +36,7 @@ CASES = {
     "team_dim": (star.team_dim, star.TEAM_DIM_SQL),
     "game_dim": (star.game_dim, star.GAME_DIM_SQL),
     "play_fact": (star.play_fact, star.PLAY_FACT_SQL),
+    "play_quarantine": (star.play_quarantine, star.PLAY_QUARANTINE_SQL),
     "refresh_star": (star.refresh_star, star.REFRESH_STAR_SQL),
     "append_star_twice": (star.append_star_twice, star.APPEND_STAR_TWICE_SQL),
     "clear_star": (star.clear_star, star.CLEAR_STAR_SQL),
