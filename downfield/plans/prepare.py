@@ -58,16 +58,19 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split_of(feature_matrix(spark, data_dir))
-    width = len(FOREST_NUMERIC_FEATURES) + _max_indicators(rows)
+    plays = combined_plays(spark, data_dir)
+    vocab = encoding.vocabulary(plays)
+    rows = split_of(encoding.design_matrix(with_situation_flags(plays), encoding.indicator_layout(vocab)))
+    # The width comes from the vocabulary, so the matrix is not computed once just to measure it.
+    width = len(FOREST_NUMERIC_FEATURES) + design_indicators(vocab)
     stats = encoding.column_stats(rows.filter(F.col("split") == "train"), width)
     return encoding.standardize(rows, stats).select("game_id", "play_id", "posteam", "split", "scaled")
 
 
-def _max_indicators(rows: DataFrame) -> int:
-    # One number: the longest design vector of any team.
-    n = rows.agg(F.max(F.size("features"))).first()[0]
-    return max((n or 0) - len(FOREST_NUMERIC_FEATURES), 0)
+def design_indicators(vocab: DataFrame) -> int:
+    """One number: the most indicator columns any team's design row has (levels not dropped)."""
+    n = vocab.filter(~F.col("dropped")).groupBy("posteam").count().agg(F.max("count")).first()[0]
+    return n or 0
 
 
 # --- reference SQL -------------------------------------------------------------
