@@ -102,6 +102,26 @@ def tendency_rates(df: DataFrame, by: str = "posteam") -> DataFrame:
     )
 
 
+def tendency_trend(df: DataFrame, by: str = "posteam", period: str = "season") -> DataFrame:
+    """Per team and season: plays, short-yardage share, pass share, and the pass share's change.
+
+    `pass_rate_change` is the difference from the team's previous season
+    present in the data (null for its first). The lag runs over the
+    aggregated table, one row per team and season, never over plays.
+    """
+    per_season = (
+        df.filter(F.col(by).isNotNull())
+        .groupBy(by, period)
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.avg(F.when(F.col("ydstogo") <= 3, 1).otherwise(0)).alias("short_yardage_rate"),
+            F.avg(F.when(F.col("play_type") == "pass", 1).otherwise(0)).alias("pass_rate"),
+        )
+    )
+    prev = Window.partitionBy(by).orderBy(F.col(period).asc_nulls_first())
+    return per_season.withColumn("pass_rate_change", F.col("pass_rate") - F.lag("pass_rate").over(prev))
+
+
 def with_tendency_rates(df: DataFrame, by: str = "posteam") -> DataFrame:
     """Attach each team's rates to its plays; plays without a team get nulls.
 

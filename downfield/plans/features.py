@@ -117,6 +117,28 @@ FROM combined_plays WHERE posteam IS NOT NULL GROUP BY posteam
 )
 
 
+def team_tendency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each team's pass and short-yardage shares move from season to season."""
+    return stats.tendency_trend(combined_plays(spark, data_dir))
+
+
+TEAM_TENDENCY_TREND_SQL = (
+    "WITH"
+    + COMBINED_PLAYS_SQL
+    + """,
+per_season AS (
+  SELECT posteam, season, COUNT(*) AS plays,
+         AVG(CASE WHEN ydstogo <= 3 THEN 1 ELSE 0 END) AS short_yardage_rate,
+         AVG(CASE WHEN play_type = 'pass' THEN 1 ELSE 0 END) AS pass_rate
+  FROM combined_plays WHERE posteam IS NOT NULL GROUP BY posteam, season
+)
+SELECT posteam, season, plays, short_yardage_rate, pass_rate,
+       pass_rate - LAG(pass_rate) OVER (PARTITION BY posteam ORDER BY season NULLS FIRST) AS pass_rate_change
+FROM per_season
+"""
+)
+
+
 def situation_features_of(plays: DataFrame) -> DataFrame:
     """Combined plays with the eight flags and the two team rates."""
     flagged = with_situation_flags(plays)

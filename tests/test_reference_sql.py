@@ -23,6 +23,7 @@ CASES = {
     "label_domain": (features.label_domain, features.LABEL_DOMAIN_SQL),
     "training_groups": (features.training_groups, features.TRAINING_GROUPS_SQL),
     "team_tendency_rates": (features.team_tendency_rates, features.TEAM_TENDENCY_RATES_SQL),
+    "team_tendency_trend": (features.team_tendency_trend, features.TEAM_TENDENCY_TREND_SQL),
     "situation_features": (features.situation_features, features.SITUATION_FEATURES_SQL),
     "land_season_files": (seasons.land_season_files, seasons.LAND_SEASON_FILES_SQL),
     "quarantine_feed_lines": (seasons.quarantine_feed_lines, seasons.QUARANTINE_FEED_LINES_SQL),
