@@ -84,3 +84,27 @@ def late_records(current: DataFrame, grace_days: int = 1) -> DataFrame:
         .filter(F.col("days_late") > grace_days)
         .select("game_id", "play_id", "game_date", "days_late")
     )
+
+
+def request_latency(requests: DataFrame, current: DataFrame, key=PLAY_KEY) -> DataFrame:
+    """Per request: when its play's latest record arrived and how long before the request.
+
+    `latency_seconds` is requested_at minus the latest record's arrival;
+    it is negative, and `updated_after_request` true, when the play was
+    restated after the request, so the answer given then used an older
+    version. Requests naming no known play keep nulls.
+    """
+    latest = current.select(*key, F.col("ingested_at").alias("latest_ingested_at"))
+    micros = F.unix_micros(F.col("requested_at")) - F.unix_micros(F.col("latest_ingested_at"))
+    return (
+        requests.select("request_id", *key, "requested_at")
+        .join(latest, list(key), "left")
+        .select(
+            "request_id",
+            *key,
+            "requested_at",
+            "latest_ingested_at",
+            (micros.cast("double") / F.lit(1_000_000.0)).alias("latency_seconds"),
+            (F.col("latest_ingested_at") > F.col("requested_at")).alias("updated_after_request"),
+        )
+    )

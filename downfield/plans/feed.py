@@ -144,3 +144,21 @@ FROM first_v f JOIN last_v l ON f.game_id = l.game_id AND f.play_id = l.play_id
 """ % ", ".join(
     "CASE WHEN f.\"%s\" IS DISTINCT FROM l.\"%s\" THEN '%s' END" % (c, c, c) for c in _RESTATED_VALUE_COLUMNS
 )
+
+
+def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh each prediction request's play was: the gap from its latest record to the request."""
+    return cur.request_latency(tables.prediction_requests(spark, data_dir), current_plays(spark, data_dir))
+
+
+REQUEST_LATENCY_SQL = (
+    "WITH"
+    + CURRENT_PLAYS_SQL
+    + """
+SELECT r.request_id, r.game_id, r.play_id, r.requested_at, c.ingested_at AS latest_ingested_at,
+       CAST(epoch_us(r.requested_at) - epoch_us(c.ingested_at) AS DOUBLE) / 1000000.0 AS latency_seconds,
+       c.ingested_at > r.requested_at AS updated_after_request
+FROM prediction_requests r
+LEFT JOIN current_plays c ON r.game_id = c.game_id AND r.play_id = c.play_id
+"""
+)

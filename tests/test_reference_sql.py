@@ -12,6 +12,7 @@ CASES = {
     "upsert_play_feed": (feed.upsert_play_feed, feed.UPSERT_PLAY_FEED_SQL),
     "restated_plays": (feed.restated_plays, feed.RESTATED_PLAYS_SQL),
     "late_play_records": (feed.late_play_records, feed.LATE_PLAY_RECORDS_SQL),
+    "request_latency": (feed.request_latency, feed.REQUEST_LATENCY_SQL),
     "play_type_frequencies": (feed.play_type_frequencies, feed.PLAY_TYPE_FREQUENCIES_SQL),
     "team_play_counts": (feed.team_play_counts, feed.TEAM_PLAY_COUNTS_SQL),
     "mean_epa_by_team": (feed.mean_epa_by_team, feed.MEAN_EPA_BY_TEAM_SQL),
