@@ -2,14 +2,16 @@
 
 Jobs write below the folder named by the session's `spark.checkpoint.dir`,
 which on a cluster points at shared storage. Each run takes a fresh
-subfolder, so runs never overwrite each other. Only when the setting is
-absent (a local session, as in tests) is a private temporary folder
-created and used for the rest of the application.
+subfolder, so runs never overwrite each other. Only a local session may
+leave the setting out: a private temporary folder is then created and used
+for the rest of the application. On a cluster such a folder would be a
+different one on every machine, so there a missing setting is an error.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -29,6 +31,9 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of {master} share")
         app = spark.sparkContext.applicationId
         root = _LOCAL_ROOTS.get(app)
         if root is None:
