@@ -63,18 +63,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class SpanHashes:
+    """64-bit hashes of any spans of some codes, each depending on the span's characters alone."""
+
+    def __init__(self, codes: np.ndarray):
+        powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(codes), BASE)]))
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(codes.astype(np.uint64)) * powers[:-1])])
+        # The difference of two sums is the span's polynomial times a power; the inverse power takes it back to the start.
+        inverse = np.uint64(pow(int(BASE), -1, 2**64))
+        self.back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(codes), inverse)]))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word that depends on its characters alone."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    powers = np.empty(len(codes) + 1, np.uint64)
-    powers[0] = 1
-    np.cumprod(np.full(len(codes), BASE), out=powers[1:])
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(codes.astype(np.uint64)) * powers[:-1])])
-    # The difference of sums is the word's polynomial times a power; the inverse power takes it back to the start.
-    inverse = np.uint64(pow(int(BASE), -1, 2**64))
-    back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(codes), inverse)]))
-    return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    return SpanHashes(codes).of(starts, ends)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
