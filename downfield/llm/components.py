@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,28 @@ def stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+LINKED = "a bigint, b bigint, links bigint"
+
+
+def linked_members(nodes: np.ndarray, links: np.ndarray, copies: np.ndarray) -> pa.Table:
+    """What a matrix of links says about its nodes, without listing the links.
+
+    For each node with links: the node (a), the smallest node that it hangs
+    together with here (b) and the copies that its links lead to (links).
+    """
+    order = np.argsort(nodes)
+    nodes, links, copies = nodes[order], links[np.ix_(order, order)], copies[order]
+    root = np.arange(len(nodes))
+    while True:
+        lower = np.minimum(root, np.where(links, root[None, :], len(root)).min(1, initial=len(root)))
+        if (lower == root).all():
+            break
+        root = lower
+    linked = (links @ copies.astype(np.float64)).astype(np.int64)
+    some = linked > 0
+    return pa.table({"a": nodes[some], "b": nodes[root[some]], "links": linked[some]})
+
+
 def connected(links: DataFrame, folder: str) -> DataFrame:
     """The smallest member of each node's group: rows of node and component.
 

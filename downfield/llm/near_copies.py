@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.llm import codes as text_codes
-from downfield.llm.components import connected, if_small, stored
+from downfield.llm.components import LINKED, connected, if_small, linked_members, stored
 from downfield.sources.tables import read_table
 from downfield.workspace import new_run_dir
 
@@ -136,18 +136,7 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     met = np.array(table.column("met").to_pylist(), np.int64)
     for earlier in range(run):
         links &= (met[:, None, earlier] != met[None, :, earlier]) | (met[:, None, earlier] == 0)
-    root = np.arange(len(sets))
-    order = np.argsort(digests)
-    links = links[np.ix_(order, order)]
-    while True:
-        lower = np.minimum(root, np.where(links, root[None, :], len(root)).min(1))
-        if (lower == root).all():
-            break
-        root = lower
-    linked = links @ sizes[order].astype(np.float64)
-    some = linked > 0
-    ordered = digests[order]
-    return pa.table({"a": ordered[some], "b": ordered[root[some]], "links": linked[some].astype(np.int64)})
+    return linked_members(digests, links, sizes)
 
 
 def join_near_copies(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,7 +172,7 @@ def join_near_copies(docs: DataFrame, folder: str, key: str = "doc_id", text: st
     others = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
     dealt = members.select("digest", "copies", "run", "bucket", "met", "shingles", "block", others)
     dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
-    found = stored(dealt.groupBy("run", "bucket", "low", "high").applyInArrow(_compare, "a bigint, b bigint, links bigint"), f"{folder}/found")
+    found = stored(dealt.groupBy("run", "bucket", "low", "high").applyInArrow(_compare, LINKED), f"{folder}/found")
 
     groups = connected(found, f"{folder}/groups")
     links = found.groupBy(F.col("a").alias("digest")).agg(F.sum("links").alias("links"))
