@@ -74,8 +74,9 @@ class _Writer:
             self.n_ids += len(numbers)
             self.waiting.append(numbers)
             self.n_waiting += len(numbers)
-            if self.n_waiting >= self.length * SEQUENCES_PER_BATCH:
-                self._flush(self.n_waiting // self.length)
+            # Only full batches, so that a sequence's number tells its batch.
+            if batches := self.n_waiting // (self.length * SEQUENCES_PER_BATCH):
+                self._flush(batches * SEQUENCES_PER_BATCH)
         self.n_docs += len(counts)
         self.places.write_batch(pa.record_batch([keys.cast(pa.int64()), pa.array(starts, pa.int64()), pa.array(counts, pa.int64())], schema=PLACES))
 
