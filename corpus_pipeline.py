@@ -47,9 +47,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every text, and decode it again as a trainer will see it."""
-    vocabulary = bpe.read_vocabulary(spark)
-    encoded = bpe.encode(docs, vocabulary, into="_tokens").select("doc_id", "lang", "source", "_tokens.n_tokens", "_tokens.ids")
-    return bpe.decode(encoded, vocabulary)
+    encoded = bpe.encode(docs, bpe.read_vocabulary(spark), into="_tokens", back=True)
+    return encoded.select("doc_id", "lang", "source", "_tokens.*")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

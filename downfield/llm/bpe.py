@@ -205,21 +205,26 @@ def read_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, vocabulary: Broadcast, text: str = "text", into: str = "encoding") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Broadcast, text: str = "text", into: str = "encoding", back: bool = False) -> DataFrame:
     """Add the ids of each row's whole text as a struct of ids (binary) and n_tokens.
 
-    A null or empty text has no ids. Rows are independent: repeated rows and
-    null keys stay as they are. A column already named `into` is replaced.
+    With `back` the struct also has `decoded`, the text that the ids stand
+    for, made by the same worker. A null or empty text has no ids. Rows are
+    independent: repeated rows and null keys stay as they are. A column
+    already named `into` is replaced.
     """
 
-    @F.arrow_udf(ENCODED)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = worker_codec(vocabulary)
         for batch in batches:
-            ids = list(codec.encode_all(x.as_py() for x in batch))
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())], ["ids", "n_tokens"])
-
-    return docs.withColumn(into, run(F.col(f"`{text}`")))
+            ids = pa.array(codec.encode_all(x.as_py() for x in batch), pa.binary(), size=len(batch))
+            fields = {"ids": ids, "n_tokens": pa.array((len(x.as_py()) // 4 for x in ids), pa.int64(), size=len(ids))}
+            if back:
+                fields["decoded"] = pa.array((codec.decode(x.as_py()) for x in ids), pa.string(), size=len(ids))
+            yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    kind = ENCODED[:-1] + ", decoded: string>" if back else ENCODED
+    return docs.withColumn(into, F.arrow_udf(run, kind)(F.col(f"`{text}`")))
 
 
 def decode(tokens: DataFrame, vocabulary: Broadcast, ids: str = "ids", into: str = "decoded") -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 # Beyond this code point all characters count as letters without case (ideographs).
 CASED = 0x20000
 # Texts are handled in groups of about this many characters, which bounds a task's memory.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 

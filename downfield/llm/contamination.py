@@ -30,7 +30,6 @@ RADIUS = 3
 LEAST_WINDOW = 4
 # Documents meet the items in blocks of this many, which bounds what is broadcast.
 ITEMS_PER_BLOCK = 50_000
-GROUP_CHARS = 1_000_000
 
 MATCH = "struct<item_id: bigint, start_word: int, similarity: double>"
 
@@ -149,7 +148,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", into:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             kind = pa.list_(pa.struct({"item_id": pa.int64(), "start_word": pa.int32(), "similarity": pa.float64()}))
             for batch in batches:
-                found = [x for _, texts in text_codes.groups(batch, GROUP_CHARS) for x in _matches(texts, items.value)]
+                found = [x for _, texts in text_codes.groups(batch) for x in _matches(texts, items.value)]
                 yield pa.array([[{"item_id": items.value.ids[i], "start_word": -at, "similarity": s} for i, (s, at) in sorted(x.items())] for x in found], kind)
 
         return F.arrow_udf(run, f"array<{MATCH}>")(F.col(f"`{text}`"))

@@ -28,6 +28,8 @@ SWITCH = 12.0
 # A language belongs to a script if this share of its letters is written in it.
 SCRIPT_SHARE = 0.02
 UNKNOWN = "und"
+# The path advances through many documents at once, so larger groups take less time.
+GROUP_CHARS = 2_000_000
 
 # First code point of each range of scripts; a letter belongs to the last range that starts at or before it.
 SCRIPTS = np.array([
@@ -197,7 +199,7 @@ def identify(docs: DataFrame, model: Broadcast, text: str = "text", into: str =
         span = pa.struct({"lang": pa.string(), "start": pa.int32(), "end": pa.int32()})
         kind = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(span)})
         for batch in batches:
-            yield pa.array([row for _, texts in text_codes.groups(batch) for row in _label(texts, model.value)], kind)
+            yield pa.array([row for _, texts in text_codes.groups(batch, GROUP_CHARS) for row in _label(texts, model.value)], kind)
 
     label = F.arrow_udf(run, "struct<lang: string, score: double, spans: array<struct<lang: string, start: int, end: int>>>")
     return docs.withColumn(into, label(F.col(f"`{text}`")))
