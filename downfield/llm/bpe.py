@@ -29,8 +29,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 from tokenizers import Tokenizer
 
+from downfield.llm.codes import groups
 from downfield.sources.tables import read_table
 
 # Stretches longer than this are encoded as a tree of leaves of at most this many characters.
@@ -86,7 +88,7 @@ class Codec:
                 ids = pieces[piece] = array("I", [x.id for x in merge(piece)]).tobytes()
             current.append(ids)
         found.append(b"".join(current))
-        if len(pieces) > REMEMBERED // 2:
+        if len(pieces) > REMEMBERED // 8:
             pieces.clear()
         return found + [b""] * (len(stretches) - len(found))
 
@@ -214,17 +216,23 @@ def encode(docs: DataFrame, vocabulary: Broadcast, text: str = "text", into: str
     already named `into` is replaced.
     """
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    docs = docs.drop(into)
+    column = docs.columns.index(text)
+    kind = ENCODED[:-1] + ", decoded: string>" if back else ENCODED
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(vocabulary)
         for batch in batches:
-            ids = pa.array(codec.encode_all(x.as_py() for x in batch), pa.binary(), size=len(batch))
-            fields = {"ids": ids, "n_tokens": pa.array((len(x.as_py()) // 4 for x in ids), pa.int64(), size=len(ids))}
-            if back:
-                fields["decoded"] = pa.array((codec.decode(x.as_py()) for x in ids), pa.string(), size=len(ids))
-            yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    kind = ENCODED[:-1] + ", decoded: string>" if back else ENCODED
-    return docs.withColumn(into, F.arrow_udf(run, kind)(F.col(f"`{text}`")))
+            # Results leave the worker in small batches, however large the texts.
+            for first, texts in groups(batch.column(column)):
+                ids = pa.array(list(codec.encode_all(texts)), pa.binary())
+                fields = {"ids": ids, "n_tokens": pa.array([len(x.as_py()) // 4 for x in ids], pa.int64())}
+                if back:
+                    fields["decoded"] = pa.array([codec.decode(x.as_py()) for x in ids], pa.string())
+                found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, len(texts)).columns, found], [*batch.schema.names, into])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(into, DataType.fromDDL(kind))]))
 
 
 def decode(tokens: DataFrame, vocabulary: Broadcast, ids: str = "ids", into: str = "decoded") -> DataFrame:
