@@ -126,10 +126,9 @@ def play_rows(plays: DataFrame, seasons: DataFrame, teams: DataFrame, games: Dat
     # Numbered in feed-key order inside the game, in play-id slices, so one game
     # holding a third of all plays is spread over many tasks.
     ranked = ordered_rank(resolved.join(last, "game_id", "left"), ["game_id"], ["feed_game_id", "feed_play_id"], "feed_play_id")
-    numbered = ranked.withColumn(
-        "id",
-        (F.col("game_id") * PLAY_ID_STRIDE + F.coalesce(F.col("_last"), F.lit(0)) + F.col("_rank")).cast("bigint"),
-    )
+    ordinal = F.coalesce(F.col("_last"), F.lit(0)) + F.col("_rank")
+    full = F.raise_error(F.lit(f"a game holds no more than {PLAY_ID_STRIDE - 1} plays")).cast("bigint")
+    numbered = ranked.withColumn("id", (F.col("game_id") * PLAY_ID_STRIDE + F.when(ordinal < PLAY_ID_STRIDE, ordinal).otherwise(full)).cast("bigint"))
     cols = {
         "id": F.col("id"),
         "game_id": F.col("game_id"),

@@ -23,6 +23,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,37 +45,31 @@ class VersionedTable:
         self.schema = schema
         self.partition_col = partition_col
         self._log = os.path.join(root, "_log")
-        # Live versions as this process last committed or read them; None
-        # until known. Other processes always read the log.
-        self._live: dict[str, str] | None = None
 
     # -- reading -------------------------------------------------------
     def create(self) -> "VersionedTable":
-        """Start a new, empty table at a root that does not exist yet."""
-        self._live = {}
+        """Open the table at this root; without any commit so far it is empty."""
         return self
 
     def is_empty(self) -> bool:
         return not self.live_versions()
 
     def _log_rows(self) -> DataFrame:
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def live_versions(self) -> list[tuple[str, str]]:
         """(partition, path) of the newest committed version of each partition.
 
-        One row per partition reaches the driver: a bounded list of paths.
+        The log is read every time, so commits of other writers show. One row
+        per partition reaches the driver: a bounded list of paths.
         """
-        if self._live is not None:
-            return sorted(self._live.items())
-        latest = (
-            self._log_rows()
-            .groupBy("part")
-            .agg(F.max_by("path", "seq").alias("path"))
-            .filter(F.col("path").isNotNull())
-        )
-        self._live = {r["part"]: r["path"] for r in latest.collect()}
-        return sorted(self._live.items())
+        latest = self._log_rows().groupBy("part").agg(F.max_by("path", "seq").alias("path")).filter(F.col("path").isNotNull())
+        return sorted((r["part"], r["path"]) for r in latest.collect())
 
     def read(self) -> DataFrame:
         versions = self.live_versions()
@@ -117,8 +112,10 @@ class VersionedTable:
             df.write.parquet(vdir)
             return {_WHOLE: vdir}
         values = [r[0] for r in df.select(self.partition_col).distinct().collect()]
+        if None in values:
+            raise ValueError(f"rows without {self.partition_col} have no partition to go to")
         df.write.partitionBy(self.partition_col).parquet(vdir)
-        return {str(v): os.path.join(vdir, f"{self.partition_col}={v}") for v in values if v is not None}
+        return {str(v): os.path.join(vdir, f"{self.partition_col}={v}") for v in values}
 
     def commit(self, entries: dict[str, str | None], replace_all: bool = False) -> None:
         """Make written versions live; `None` paths drop partitions."""
@@ -129,13 +126,6 @@ class VersionedTable:
         if self.partition_col is None and not rows:
             rows = {_WHOLE: None}
         self._append_log(sorted(rows.items(), key=lambda kv: kv[0]))
-        live = dict(self.live_versions())
-        for part, path in rows.items():
-            if path is None:
-                live.pop(part, None)
-            else:
-                live[part] = path
-        self._live = live
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table with `df` (an empty `df` empties it)."""

@@ -4,12 +4,12 @@ import math
 
 from downfield.operators import metrics
 
-# Confusion counts: actual class first, then the predicted class.
+# Made-up counts: actual class first, then the predicted class.
 MATRIX = {
-    ("field_goal", "field_goal"): 1039, ("field_goal", "punt"): 26, ("field_goal", "run"): 48,
-    ("pass", "pass"): 20443,
-    ("punt", "field_goal"): 8, ("punt", "punt"): 2116, ("punt", "run"): 19,
-    ("run", "field_goal"): 14, ("run", "pass"): 992, ("run", "punt"): 41, ("run", "run"): 13615,
+    ("field_goal", "field_goal"): 3, ("field_goal", "run"): 1,
+    ("pass", "pass"): 10,
+    ("punt", "punt"): 4, ("punt", "run"): 1,
+    ("run", "field_goal"): 1, ("run", "pass"): 2, ("run", "run"): 8,
 }
 LABELS = ["field_goal", "pass", "punt", "run"]
 
@@ -25,17 +25,17 @@ def test_report_on_known_matrix(spark):
     scored = _scored(spark)
     labels = spark.createDataFrame([("T", LABELS)], "posteam string, labels array<string>")
     matrix = metrics.confusion(scored, labels)
-    assert matrix.count() == 16 and sum(r["count"] for r in matrix.collect()) == 38361
+    assert matrix.count() == 16 and sum(r["count"] for r in matrix.collect()) == 30
     zero = matrix.filter("actual = 'pass' AND predicted = 'run'").first()
     assert zero["count"] == 0 and zero.actual_label == "Actual: pass" and zero.predicted_label == "Predicted: run"
     report = {r.row_name: r for r in metrics.class_report(matrix).collect()}
-    assert math.isclose(report["field_goal"].precision, 0.979265, abs_tol=1e-6)
-    assert math.isclose(report["run"].recall, 0.928591, abs_tol=1e-6)
-    assert math.isclose(report["punt"].f1, 0.978271, abs_tol=1e-6)
-    assert report["pass"].support == 20443
-    assert math.isclose(report["accuracy"].f1, 37213 / 38361) and report["accuracy"].precision is None
+    assert math.isclose(report["field_goal"].precision, 3 / 4)
+    assert math.isclose(report["run"].recall, 8 / 11)
+    assert math.isclose(report["punt"].f1, 8 / 9)
+    assert report["pass"].support == 10
+    assert math.isclose(report["accuracy"].f1, 25 / 30) and report["accuracy"].precision is None
     acc = metrics.accuracy(scored).first()
-    assert acc.test_rows == 38361 and acc.accuracy_text == "0.9701"
+    assert acc.test_rows == 30 and acc.accuracy_text == "0.8333"
 
 
 def test_never_predicted_class_has_zero_precision(spark):

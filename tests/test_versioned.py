@@ -1,0 +1,36 @@
+"""Stored tables: reopening, several readers, and rows that have no partition."""
+
+import pytest
+from pyspark.sql import types as T
+
+from downfield.sources.versioned import VersionedTable
+
+SCHEMA = T.StructType([T.StructField("season", T.IntegerType()), T.StructField("n", T.IntegerType())])
+
+
+def rows(table):
+    return sorted(tuple(r) for r in table.read().collect())
+
+
+def test_reopened_table_keeps_its_rows(spark, tmp_root):
+    root = f"{tmp_root}/t"
+    assert VersionedTable(spark, root, SCHEMA, "season").is_empty()
+    VersionedTable(spark, root, SCHEMA, "season").create().overwrite(spark.createDataFrame([(2020, 1), (2021, 2)], SCHEMA))
+    again = VersionedTable(spark, root, SCHEMA, "season").create()
+    again.replace_partitions(spark.createDataFrame([(2021, 3)], SCHEMA))
+    assert rows(again) == [(2020, 1), (2021, 3)]
+
+
+def test_open_reader_sees_later_commits(spark, tmp_root):
+    reader, writer = (VersionedTable(spark, f"{tmp_root}/t", SCHEMA) for _ in range(2))
+    writer.append(spark.createDataFrame([(2020, 1)], SCHEMA))
+    assert rows(reader) == [(2020, 1)]
+    writer.append(spark.createDataFrame([(2020, 2)], SCHEMA))
+    assert rows(reader) == [(2020, 1), (2020, 2)]
+
+
+def test_rows_without_partition_are_refused(spark, tmp_root):
+    table = VersionedTable(spark, f"{tmp_root}/t", SCHEMA, "season")
+    with pytest.raises(ValueError, match="season"):
+        table.overwrite(spark.createDataFrame([(None, 1)], SCHEMA))
+    assert table.is_empty()
