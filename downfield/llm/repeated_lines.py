@@ -11,7 +11,8 @@ edits can reach, all diagonals at once as bits of a number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ EDITS = 2
 LEAST_CHARS = 20
 # Lines under one entry are compared in blocks of this many.
 BLOCK = 256
+# Pairs of characters are counted in this many bins to tell clearly different lines apart.
+PAIR_BINS = 64
+# So few lines are compared at once, without counting first.
+FEW = 8
 # Documents of which repeated lines make up this share are copies as a whole.
 WHOLE_COPY = 0.5
 
@@ -88,28 +93,51 @@ def _meetings(lines: DataFrame) -> DataFrame:
     return lines.where(F.length("line") >= LEAST_CHARS).select("digest", "line").mapInArrow(run, "entry bigint, digest bigint")
 
 
-def _compare(key: tuple, table: pa.Table) -> pa.Table:
-    """Links between lines of one entry that join all near lines; those already joined are not compared again."""
-    digests, blocks, lines = (table.column(c).to_pylist() for c in ("digest", "block", "line"))
-    across = key[1].as_py() != key[2].as_py()
-    order = sorted(range(len(lines)), key=lambda i: len(lines[i]))
-    root, links = list(range(len(lines))), []
+def _pair_counts(lines: Sequence[str]) -> np.ndarray:
+    """For each line, how often pairs of neighbouring characters fall into each bin."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    owner = np.repeat(np.arange(len(lines)), np.fromiter(map(len, lines), np.int64, len(lines)))
+    within = owner[1:] == owner[:-1]
+    bins = (text_codes.mix(codes[:-1] * text_codes.BASE + codes[1:]) % np.uint64(PAIR_BINS)).astype(np.int64)
+    places = (owner[:-1] * PAIR_BINS + bins)[within]
+    return np.bincount(places, minlength=len(lines) * PAIR_BINS).reshape(-1, PAIR_BINS).astype(np.int32)
+
+
+def _links(members: list[tuple[int, int, str]], across: bool) -> Iterator[tuple[int, int]]:
+    """Links between lines (digest, block, line) of one entry that join all near lines; those already joined are not compared again.
+
+    An edit takes away two pairs of neighbouring characters at most and adds
+    two at most, so lines whose counts differ by more are not near.
+    """
+    members.sort(key=lambda x: len(x[2]))
+    digests, blocks, lines = zip(*members, strict=True)
+    counts = _pair_counts(lines) if len(lines) > FEW else None
+    root = list(range(len(lines)))
 
     def top(i: int) -> int:
         while root[i] != i:
             root[i] = i = root[root[i]]
         return i
 
-    for n, i in enumerate(order):
-        for j in reversed(order[:n]):
+    for i in range(1, len(lines)):
+        alike = range(i) if counts is None else np.flatnonzero(np.abs(counts[:i] - counts[i]).sum(1) <= 4 * EDITS).tolist()
+        for j in reversed(alike):
             if len(lines[i]) - len(lines[j]) > EDITS:
                 break
             if (across and blocks[i] == blocks[j]) or (a := top(i)) == (b := top(j)):
                 continue
             if within_edits(lines[i], lines[j]):
                 root[a] = b
-                links.append((digests[i], digests[j]))
-    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+                yield digests[i], digests[j]
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within every run of rows with equal entry, low and high; one run is held at a time."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+    groups = groupby(rows, key=lambda row: row[:3])
+    links = (link for (_, low, high), members in groups for link in _links([row[3:] for row in members], low != high))
+    while some := list(islice(links, 10_000)):
+        yield pa.record_batch([pa.array(side, pa.int64()) for side in zip(*some, strict=True)], names=["a", "b"])
 
 
 def near_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -123,11 +151,15 @@ def near_lines(lines: DataFrame, folder: str) -> DataFrame:
     met = stored(_meetings(lines).join(if_small(shared), "entry").distinct(), f"{folder}/met")
     wanted = if_small(stored(met.select("digest").distinct(), f"{folder}/wanted"))
     texts = lines.select("digest", "line").join(wanted, "digest").dropDuplicates(["digest"])
-    sizes = met.groupBy("entry").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # Near lines mostly meet under several entries; of those with the same lines one is enough.
+    same = [F.count("*").alias("members"), F.bit_xor("digest").alias("lines"), F.bit_xor(F.xxhash64("digest")).alias("hashes")]
+    sizes = met.groupBy("entry").agg(*same).groupBy("members", "lines", "hashes").agg(F.min("entry").alias("entry"))
+    sizes = sizes.select("entry", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     members = met.join(sizes, "entry").join(texts, "digest").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
     dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("entry", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "digest", "block", "line")
-    links = dealt.groupBy("entry", "low", "high").applyInArrow(_compare, "a bigint, b bigint")
+    group = ["entry", "low", "high"]
+    links = dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(_compare, "a bigint, b bigint")
     return connected(links, f"{folder}/groups")
 
 

@@ -67,6 +67,28 @@ def test_edit_distance_within_a_band():
             assert set(entries[:, 0]) & set(entries[:, 1])
 
 
+def test_lines_that_share_a_segment_are_linked_as_by_comparing_all():
+    chance = random.Random(6)
+    start, lines = "Every one of these lines starts with the same words ", []
+    for _ in range(60):
+        line = start + "".join(chance.choices("abcde ", k=chance.choice([3, 30])))
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(len(line))
+            lines.append(line[:at] + chance.choice(["", "x", "yz"]) + line[at + chance.randint(0, 1) :])
+    lines = sorted(set(lines))
+
+    def groups(links):
+        group = list(range(len(lines)))
+        for _ in lines:
+            for a, b in links:
+                group[a] = group[b] = min(group[a], group[b])
+        return group
+
+    every = [(i, j) for i in range(len(lines)) for j in range(i) if repeated_lines.within_edits(lines[i], lines[j])]
+    found = repeated_lines._links([(i, 0, line) for i, line in enumerate(lines)], across=False)
+    assert len(set(groups(every))) < len(lines) and groups(list(found)) == groups(every)
+
+
 def test_repeated_lines_leave_the_first_and_whole_copies(docs, odd, tmp_path):
     chance = random.Random(3)
     stock, common = words(chance, 2000), "This line stands in many documents, with small changes."
