@@ -5,9 +5,7 @@ The star load reads combined plays and the franchise list.
 
 from __future__ import annotations
 
-import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,36 +141,21 @@ def delete_season_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 _STORES: dict[str, StarStore] = {}
 
 
-def _fingerprint(*paths: str) -> str:
-    """Identify input files by path, size and modification time, when they are local files."""
-    parts = []
-    for p in paths:
-        try:
-            st = os.stat(p)
-            parts.append(f"{os.path.abspath(p)}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(f"{p}:{uuid.uuid4().hex}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def stored_star(spark: SparkSession, data_dir: str) -> StarStore:
     """The star tables refreshed from `data_dir`, loaded once and then reused.
 
     Jobs that only read the star share one refresh per input version; the
-    store lives below the work folder and is found again by the fingerprint
-    of its inputs.
+    store lives below the work folder and is found again by the version of
+    its inputs. The play table is loaded last, so a load that was stopped on
+    the way is done again.
     """
-    fp = _fingerprint(tables.table_path(data_dir, "play_feed"), tables.table_path(data_dir, "franchises"))
+    fp = tables.input_version(spark, data_dir, "play_feed", "franchises")
     key = f"{spark.sparkContext.applicationId}:{fp}"
     if key in _STORES:
         return _STORES[key]
     root = shared_dir(spark, "star", fp)
     store = StarStore(spark, root)
-    try:
-        ready = all(not store.tables[n].is_empty() for n in ("season", "team", "game"))
-    except Exception:
-        ready = False
-    if not ready:
+    if store.tables["play"].is_empty():
         store = StarStore(spark, root, create=True)
         store.load(combined_plays(spark, data_dir), tables.franchises(spark, data_dir), "refresh")
     _STORES[key] = store

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +21,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Identify the present content of input tables by their files' paths, sizes and times.
+
+    Spark lists the files, so this works on any store it reads from, and a
+    change to one file inside a table's folder shows. No content is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    found = files.load([table_path(data_dir, n) for n in names]).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    row = found.agg(F.count("*").alias("n"), F.bit_xor("file").alias("a"), F.bit_xor(F.xxhash64("file")).alias("b")).first()
+    return f"{row['n']}-{(row['a'] or 0) % 2**64:016x}{(row['b'] or 0) % 2**64:016x}"
+
+
 def play_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "play_feed")
 

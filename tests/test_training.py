@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from downfield.operators.search import SearchSpace
 from downfield.plans.features import combined_plays
-from downfield.plans.training import ModelRegistry, train_team_forests
+from downfield.plans.training import ModelRegistry, team_models, train_team_forests
 from downfield.workspace import work_root
 
 SMALL = SearchSpace(candidates=2, trees=(3, 5), depth=(2, 4), folds=2)
@@ -42,3 +42,22 @@ def test_small_search_trains_every_team_and_resumes(spark, small_dir):
     before = sorted(map(tuple, tuning.collect()))
     train_team_forests(spark, plays, registry, SMALL)
     assert sorted(map(tuple, registry.read("tuning").collect())) == before
+
+
+def test_tiny_teams_get_a_row_and_the_league_counts_every_play(spark, small_dir):
+    plays = combined_plays(spark, small_dir).filter(F.col("posteam").isNotNull())
+    big = plays.groupBy("posteam").count().orderBy(F.desc("count"), "posteam").first()["posteam"]
+    of_team = plays.filter(F.col("posteam") == big).orderBy("game_id", "play_id")
+    keyed = of_team.limit(43).collect()
+    teams = ["AAA"] + ["BBB"] * 2 + ["CCC"] * 40
+    # Made-up teams with one, two and forty plays.
+    built = spark.createDataFrame([(*r[: r.__fields__.index("posteam")], t, *r[r.__fields__.index("posteam") + 1 :]) for r, t in zip(keyed, teams)], plays.schema)
+    registry = ModelRegistry(spark, os.path.join(work_root(spark), "test-training", uuid.uuid4().hex))
+    train_team_forests(spark, built, registry, SMALL)
+    summary = {r["posteam"]: r for r in registry.read("summary").collect()}
+    assert {t: (r["n_train"], r["n_test"]) for t, r in summary.items()} == {"AAA": (0, 1), "BBB": (1, 1), "CCC": (32, 8)}
+    assert summary["AAA"]["model_path"] is None and summary["BBB"]["model_path"] and summary["CCC"]["accuracy"] > 0
+
+    fixed = SearchSpace(candidates=1, trees=(3, 4), depth=(3, 4))
+    league = team_models(spark, small_dir, fixed, league=True).read("summary").collect()
+    assert [r["n_train"] + r["n_test"] for r in league] == [combined_plays(spark, small_dir).count()]
