@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from downfield.llm import codes as text_codes
 from downfield.llm.components import connected, if_small, stored
+from downfield.llm.near_copies import join_near_copies
 from downfield.sources.tables import read_table
 from downfield.workspace import new_run_dir
 
@@ -34,8 +35,10 @@ BLOCK = 256
 PAIR_BINS = 64
 # So few lines are compared at once, without counting first.
 FEW = 8
-# Documents of which repeated lines make up this share are copies as a whole.
+# Documents of which repeated lines make up this share may be copies as a whole.
 WHOLE_COPY = 0.5
+# What they are copies of has the same lines, so that these make up this share of it at least, with room for longer texts.
+ORIGINAL = 0.3
 
 
 def within_edits(a: str, b: str, edits: int = EDITS) -> bool:
@@ -164,10 +167,11 @@ def near_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def find_repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each document with repeated lines: key, and `spare`, the place, digest and length of each such line.
+    """For each document with repeated lines: key, `spare` and n_repeated.
 
-    Of equal or near lines the first one, by key and place, is not spare.
-    Blank lines never are. Rows without a key are passed over, rows with
+    `spare` has the place, digest and length of each repeated line but the
+    first of its kind, by key and place. n_repeated counts the characters of
+    all, first ones included. Blank lines never count. Rows without a key are passed over, rows with
     equal keys count as one document. Intermediate results go below `folder`.
     """
     split = F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("place", "line")
@@ -181,27 +185,44 @@ def find_repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text:
     seen = stored(seen, f"{folder}/seen")
     firsts = seen.groupBy("component").agg(F.min("first").alias("holder"))
     holders = stored(seen.select("digest", "component").join(firsts, "component").select("digest", "holder"), f"{folder}/holders")
-    spare = lines.join(if_small(holders), "digest").where(here != F.col("holder"))
-    return spare.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("place", "digest", F.length("line").alias("length"))).alias("spare"))
+    repeated = lines.join(if_small(holders), "digest").select("key", F.struct("place", "digest", F.length("line").alias("length")).alias("at"), (here != F.col("holder")).alias("is_spare"))
+    found = repeated.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.when(F.col("is_spare"), F.col("at"))).alias("spare"), F.collect_set(F.when(~F.col("is_spare"), F.col("at"))).alias("firsts"))
+    length = F.aggregate(F.concat("spare", "firsts"), F.lit(0).cast("bigint"), lambda n, x: n + x["length"])
+    return found.select(key, "spare", length.alias("n_repeated"))
+
+
+def _near_copies(docs: DataFrame, repeated: DataFrame, folder: str, key: str, text: str) -> DataFrame:
+    """The keys (`_copy`) of documents that are near copies of others which repeat lines as well."""
+    shares = if_small(repeated.select(F.col(key).alias("_copy"), "n_repeated"))
+    some = docs.select(F.col(key).alias("_key"), F.col(f"`{text}`").alias("text")).join(shares, F.col("_key") == F.col("_copy"))
+    # Rows that repeat a document are no copies of another one.
+    some = some.where(F.col("n_repeated") >= ORIGINAL * F.length("text")).select("_copy", "text").dropDuplicates()
+    some = stored(some.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/alike")
+    linked = join_near_copies(some, folder, "_row").where("n_links > 0").select("_row")
+    return some.join(linked, "_row").select("_copy").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut repeated lines out of the texts. Every row stays, with its other columns, and `n_spare` lines less.
 
-    A document that consists of repeated lines for the most part is a copy as
-    a whole. It keeps its text, since dropping copies of documents is a
-    matter of its own, and n_spare is 0. Null and empty texts stay as they are.
+    A document that consists of repeated lines for the most part and is a near
+    copy of another one is a copy as a whole. It keeps its text, since dropping
+    copies of documents is a matter of its own, and n_spare is 0. Null and
+    empty texts stay as they are.
     """
-    spare = stored(find_repeated_lines(docs, f"{folder}/lines", key, text), f"{folder}/spare").withColumnRenamed(key, "_key")
+    repeated = stored(find_repeated_lines(docs, f"{folder}/lines", key, text), f"{folder}/repeated")
+    copies = _near_copies(docs, repeated, f"{folder}/copies", key, text)
+    spare = repeated.where(F.size("spare") > 0).select(F.col(key).alias("_key"), "spare")
+    spare = stored(spare.join(copies, F.col("_key") == F.col("_copy"), "left").select("_key", "spare", F.col("_copy").isNotNull().alias("_copy")), f"{folder}/spare")
 
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spares in batches:
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spares, near_copies in batches:
             rows = []
-            for value, parts in zip(texts, spares, strict=True):
+            for value, parts, near_copy in zip(texts, spares, near_copies, strict=True):
                 value, dropped = value.as_py(), 0
                 if value and parts.is_valid:
                     found = {(x["place"], x["digest"]): x["length"] for x in parts.as_py()}
-                    if sum(found.values()) < WHOLE_COPY * len(value):
+                    if not near_copy.as_py() or sum(found.values()) < WHOLE_COPY * len(value):
                         lines = value.split("\n")
                         digests = {i: np.uint64(xxhash.xxh64_intdigest(lines[i].encode("utf-8", "surrogatepass"), 42)).astype(np.int64) for i, _ in found if i < len(lines)}
                         left = [x for i, x in enumerate(lines) if (i, digests.get(i)) not in found]
@@ -210,8 +231,8 @@ def drop_repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text:
             yield pa.array(rows, pa.struct({"text": pa.string(), "n": pa.int64()}))
 
     joined = docs.drop("n_spare").join(if_small(spare), docs[key] == spare["_key"], "left")
-    result = joined.withColumn("_cut", F.arrow_udf(cut, "struct<text: string, n: bigint>")(F.col(f"`{text}`"), F.col("spare")))
-    return result.withColumns({text: F.col("_cut.text"), "n_spare": F.col("_cut.n")}).drop("_cut", "_key", "spare")
+    result = joined.withColumn("_cut", F.arrow_udf(cut, "struct<text: string, n: bigint>")(F.col(f"`{text}`"), F.col("spare"), F.col("_copy")))
+    return result.withColumns({text: F.col("_cut.text"), "n_spare": F.col("_cut.n")}).drop("_cut", "_key", "_copy", "spare")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

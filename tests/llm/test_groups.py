@@ -104,6 +104,16 @@ def test_repeated_lines_leave_the_first_and_whole_copies(docs, odd, tmp_path):
     assert repeated_lines.drop_repeated_lines(odd.limit(0), str(tmp_path / "c")).count() == 0
 
 
+def test_repeated_lines_are_cut_from_documents_that_hold_little_else(docs, tmp_path):
+    chance = random.Random(7)
+    stock = words(chance, 2000)
+    lines = [" ".join(chance.choices(stock, k=12)) for _ in range(12)]
+    rows = [(i, f"{line}\nend {i}") for i, line in enumerate(lines[:10])]
+    rows += [(20, "\n".join([lines[10]] * 5)), (21, "\n".join([*lines[:10], lines[11]]))]
+    found = {r["doc_id"]: (r["text"], r["n_spare"]) for r in repeated_lines.drop_repeated_lines(docs(rows), str(tmp_path)).collect()}
+    assert found == {**{i: (text, 0) for i, text in rows[:10]}, 20: (lines[10], 4), 21: (lines[11], 10)}
+
+
 def test_passages_shared_by_documents(docs, odd):
     chance = random.Random(4)
     stock = words(chance, 20000)
