@@ -4,13 +4,17 @@ Equal vectors are taken together first. The rest are dealt to shards, each
 with a navigable graph of its own, and every vector is looked up in every
 shard. What the graphs find only serves to bring candidates together: within
 each group so found, all pairs are verified in double precision, block by
-block. A sample of vectors is compared with all others as an audit; as long
-as links are missing there, the search is repeated with a wider beam.
+block. In a dense group the nearest vectors are all of the same group and hide
+those of others, so groups are searched again without their own members until
+none finds another. A sample of vectors is compared with all others as an
+audit; as long as links are missing there, the search is repeated with a wider
+beam.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +33,7 @@ MARGIN = 1e-4
 SHARDS, VECTORS_PER_SHARD = 8, 200_000
 QUERIES_PER_BLOCK, MEMBERS_PER_BLOCK = 16_384, 1024
 BEAM, LINKS_PER_SHARD = 24, 6
-# Vectors compared with all others, and the share of their links that must be found.
+# Vectors compared with all others, and the share of its links that must be found for a vector on average.
 AUDITED, RECALL = 2000, 0.999
 
 GRAPH = "dims int, shard int, nodes binary, vectors binary, layers array<struct<members: binary, links: binary>>"
@@ -55,8 +59,16 @@ def _build(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"dims": pa.array([dims], pa.int32()), "shard": pa.array([shard], pa.int32()), "nodes": [nodes], "vectors": [vectors.tobytes()], "layers": pa.array([layers], kind)})
 
 
-def _candidates(classes: DataFrame, graphs: DataFrame, blocks: int, shards: int, beam: int) -> DataFrame:
-    """Look every vector up in every shard: pairs of near vectors, the nearest few of each shard."""
+def _every(n: int) -> F.Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
+def _shard(node: str, shards: int) -> F.Column:
+    return F.pmod(F.xxhash64(node), F.lit(shards)).cast("int")
+
+
+def _candidates(asking: DataFrame, graphs: DataFrame, blocks: int, beam: int) -> DataFrame:
+    """Look vectors up in the graph of the shard beside them: pairs of near vectors, the nearest few of each shard."""
 
     def search(graph: pa.Table, queries: pa.Table) -> pa.Table:
         pairs = [np.empty((0, 2), np.int64)]
@@ -72,10 +84,43 @@ def _candidates(classes: DataFrame, graphs: DataFrame, blocks: int, shards: int,
         both = np.concatenate(pairs)
         return pa.table({"a": both[:, 0], "b": both[:, 1]})
 
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asking = classes.select("node", "dims", "embedding", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"), every(shards).alias("shard"))
+    asking = asking.select("node", "dims", "embedding", _shard("node", blocks).alias("block"), "shard")
     keys = ["dims", "shard", "block"]
-    return graphs.withColumn("block", every(blocks)).groupBy(keys).cogroup(asking.groupBy(keys)).applyInArrow(search, "a bigint, b bigint")
+    return graphs.withColumn("block", _every(blocks)).groupBy(keys).cogroup(asking.groupBy(keys)).applyInArrow(search, "a bigint, b bigint")
+
+
+def _across(classes: DataFrame, candidates: DataFrame, blocks: int, shards: int, beam: int, folder: str) -> DataFrame:
+    """Join groups whose members hide each other: the candidates' groups, node and component.
+
+    A pair can only be hidden if both vectors found as many near ones in some
+    shard as are passed on, so no others are searched again. Groups are
+    numbered. For each binary digit, those with a 0 are looked up among those
+    with a 1 and the other way round; any two groups differ in some digit.
+    """
+    full = candidates.groupBy("a", _shard("b", shards)).count().where(F.col("count") >= LINKS_PER_SHARD)
+    full = stored(full.select(F.col("a").alias("node")).distinct(), f"{folder}/full")
+    groups = connected(candidates, f"{folder}/groups-0")
+    for step in range(1, 1000):
+        crowded = full.join(groups, "node")
+        numbers = stored(crowded.select("component").distinct().withColumn("number", F.monotonically_increasing_id()), f"{folder}/numbers-{step}")
+        ones, zeros = numbers.agg(F.bit_or("number"), F.bit_or(F.bitwise_not("number"))).first()
+        digits = [i for i in range(63) if (ones or 0) >> i & (zeros or 0) >> i & 1]
+        if not digits:
+            return groups
+        members = classes.join(crowded.join(numbers, "component").select("node", "number"), "node")
+        digit = F.posexplode(F.array(*(F.shiftright("number", i).bitwiseAND(1).cast("int") for i in digits))).alias("place", "digit")
+        members = members.select("node", "dims", "embedding", digit)
+        side = lambda digit: (F.col("place") * 2 + digit) * shards
+        own = members.select("node", "dims", "embedding", (side(F.col("digit")) + _shard("node", shards)).alias("shard"))
+        asking = members.select("node", "dims", "embedding", side(1 - F.col("digit")).alias("first"), _every(shards).alias("more"))
+        asking = asking.withColumn("shard", F.col("first") + F.col("more"))
+        graphs = stored(own.groupBy("dims", "shard").applyInArrow(_build, GRAPH), f"{folder}/graphs-{step}")
+        more = stored(_candidates(asking, graphs, blocks, beam), f"{folder}/more-{step}")
+        if more.isEmpty():
+            return groups
+        # A group's members hang together by its smallest one.
+        groups = connected(more.union(groups.select("node", "component")), f"{folder}/groups-{step}")
+    raise RuntimeError("the groups did not settle")
 
 
 def _verify(key: tuple, table: pa.Table) -> pa.Table:
@@ -90,8 +135,7 @@ def _verify(key: tuple, table: pa.Table) -> pa.Table:
     return linked_members(table.column("node").to_numpy(), links, table.column("copies").to_numpy())
 
 
-def _verified(classes: DataFrame, candidates: DataFrame, folder: str) -> DataFrame:
-    groups = connected(candidates, f"{folder}/candidates")
+def _verified(classes: DataFrame, groups: DataFrame) -> DataFrame:
     members = classes.join(groups, "node")
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / MEMBERS_PER_BLOCK).cast("int").alias("blocks"))
     members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
@@ -139,15 +183,20 @@ def group_near_vectors(vectors: DataFrame, folder: str, key: str = "vec_id", emb
     n = classes.count()
     shards, blocks = max(SHARDS, math.ceil(n / VECTORS_PER_SHARD)), max(1, math.ceil(n / QUERIES_PER_BLOCK))
 
-    shard = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
-    graphs = stored(classes.select("node", "dims", "embedding", shard.alias("shard")).groupBy("dims", "shard").applyInArrow(_build, GRAPH), f"{folder}/graphs")
+    graphs = stored(classes.select("node", "dims", "embedding", _shard("node", shards).alias("shard")).groupBy("dims", "shard").applyInArrow(_build, GRAPH), f"{folder}/graphs")
     wanted, beam = _true_links(classes) if n else {}, BEAM
     while True:
-        candidates = _candidates(classes, graphs, blocks, shards, beam)
-        found = stored(_verified(classes, candidates, f"{folder}/beam-{beam}"), f"{folder}/found-{beam}")
+        asking = classes.select("node", "dims", "embedding", _every(shards).alias("shard"))
+        candidates = stored(_candidates(asking, graphs, blocks, beam), f"{folder}/candidates-{beam}")
+        groups = _across(classes, candidates, blocks, shards, beam, f"{folder}/beam-{beam}")
+        found = stored(_verified(classes, groups), f"{folder}/found-{beam}")
         links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         got = {r["node"]: r["links"] for r in links.where(F.col("node").isin([k for k, v in wanted.items() if v])).collect()}
-        if sum(got.values()) >= RECALL * sum(wanted.values()) or beam >= n:
+        shares = [min(1.0, got.get(k, 0) / v) for k, v in wanted.items() if v]
+        if sum(shares) >= RECALL * len(shares):
+            break
+        if beam >= n:
+            warnings.warn(f"only {sum(shares) / len(shares):.2%} of a vector's links were found on average", stacklevel=2)
             break
         beam *= 2
 

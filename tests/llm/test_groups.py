@@ -152,3 +152,18 @@ def test_near_vectors_equal_comparing_all(spark, tmp_path):
     assert [found[i]["component_id"] for i in range(len(links))] == group.tolist()
     assert [found[i]["n_links"] for i in range(1000, 1007)] == [0, 0, 0, 0, 0, 1, 1]
     assert near_vectors.group_near_vectors(table.limit(0), str(tmp_path / "b")).count() == 0
+
+
+def test_dense_groups_of_near_vectors_are_joined(spark, tmp_path):
+    random_numbers = np.random.default_rng(8)
+    vectors = random_numbers.normal(scale=0.01, size=(400, 32))
+    # Cosines are about 0.99 within each group of 200 and 0.96 between the two.
+    vectors[:, 0] += 1
+    vectors[200:, 1] += 0.27
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.95
+    assert links[:200, 200:].mean() > 0.9
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {r["vec_id"]: r for r in near_vectors.group_near_vectors(table, str(tmp_path)).collect()}
+    assert [found[i]["n_links"] for i in range(400)] == (links.sum(1) - 1).tolist()
+    assert {r["component_id"] for r in found.values()} == {0}
