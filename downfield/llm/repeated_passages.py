@@ -1,4 +1,4 @@
-"""Passages that several documents share, by content-defined chunks.
+"""Passages that occur again, in the same document or another one, by content-defined chunks.
 
 A rolling hash over the last few bytes decides where a chunk ends (a gear
 hash: every byte shifts the state and adds its own random number). As only
@@ -46,37 +46,46 @@ def cuts(text: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(edges[:-1], pieces) + within * MOST, len(text))[1:] if len(text) else np.empty(0, np.int64)
 
 
+def _places(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where each chunk stands: its start, but a stretch of one repeated byte is a single place."""
+    stretches = np.concatenate([[0], np.flatnonzero(text[1:] != text[:-1]) + 1])
+    begin = stretches[np.searchsorted(stretches, end - 1, side="right") - 1]
+    return np.minimum(begin, start)
+
+
 def chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """All chunks of all texts: key, start and end in bytes, and digest."""
+    """All chunks of all texts: key, start, end and place in bytes, and digest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, starts, ends, digests, size = [], [], [], [], 0
+            owners, starts, ends, at, digests, size = [], [], [], [], [], 0
             for i, value in enumerate(batch.column(1)):
                 data = (value.as_py() or "").encode("utf-8", "surrogatepass")
-                end = cuts(np.frombuffer(data, np.uint8))
+                codes = np.frombuffer(data, np.uint8)
+                end = cuts(codes)
                 start = np.concatenate([[0], end[:-1]]) if len(end) else end
                 owners.append(np.full(len(end), i))
                 starts.append(start)
                 ends.append(end)
+                at.append(_places(codes, start, end))
                 digests += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True)]
                 size += len(data)
                 if size >= GROUP_BYTES or i == batch.num_rows - 1:
                     keys = batch.column(0).take(pa.array(np.concatenate(owners)))
-                    places = [pa.array(np.concatenate(x), pa.int32()) for x in (starts, ends)]
-                    yield pa.record_batch([keys, *places, pa.array(np.array(digests, np.uint64).view(np.int64))], names=["key", "start", "end", "digest"])
-                    owners, starts, ends, digests, size = [], [], [], [], 0
+                    places = [pa.array(np.concatenate(x), pa.int32()) for x in (starts, ends, at)]
+                    yield pa.record_batch([keys, *places, pa.array(np.array(digests, np.uint64).view(np.int64))], names=["key", "start", "end", "place", "digest"])
+                    owners, starts, ends, at, digests, size = [], [], [], [], [], 0
 
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "key bigint, start int, end int, digest bigint")
+    return rows.mapInArrow(run, "key bigint, start int, end int, place int, digest bigint")
 
 
 def find_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = PASSAGE) -> DataFrame:
-    """Documents with passages that stand in other documents too, one row each.
+    """Documents with passages that occur again, in themselves or in others, one row each.
 
     `passages` lists them as start, end (bytes of the UTF-8 text) and first:
-    whether the document with the smallest key that has it is this one, so
-    that keeping only those leaves one copy of each. `n_bytes` and `n_spare`
+    whether this is the first place of all, by key and start, so that keeping
+    only those leaves one copy of each. `n_bytes` and `n_spare`
     count the bytes of all and of those that are not first. Documents without
     such passages have no row. Rows with equal keys (null is one, and the
     smallest) count as one document and share a row, so repeated rows are no
@@ -84,10 +93,10 @@ def find_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     pieces = chunks(docs, key, text)
     # Null keys need a place in the order, which min() does not give them.
-    owner = F.struct("key")
-    seen = pieces.groupBy("digest").agg(F.min(owner).alias("low"), F.max(owner).alias("high"))
-    repeated = seen.where(~F.col("low").eqNullSafe(F.col("high"))).select("digest", F.col("low.key").alias("holder"))
-    found = pieces.join(repeated, "digest").select("key", "start", "end", F.col("key").eqNullSafe(F.col("holder")).alias("first"))
+    here = F.struct("key", "place")
+    seen = pieces.groupBy("digest").agg(F.min(here).alias("low"), F.max(here).alias("high"))
+    repeated = seen.where(~F.col("low").eqNullSafe(F.col("high"))).select("digest", F.col("low").alias("holder"))
+    found = pieces.join(repeated, "digest").select("key", "start", "end", here.eqNullSafe(F.col("holder")).alias("first"))
     rows = found.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end", "first"))).alias("parts"))
 
     passage = "struct<start: int, end: int, first: boolean>"
@@ -143,5 +152,5 @@ def without_spare_passages(docs: DataFrame, passages: DataFrame, key: str = "doc
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document that shares passages with others, and where they stand."""
+    """Every document with passages that occur again, and where they stand."""
     return find_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))

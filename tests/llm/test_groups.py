@@ -134,6 +134,18 @@ def test_passages_shared_by_documents(docs, odd):
     assert repeated_passages.find_repeated_passages(odd).count() == 0
 
 
+def test_passages_repeated_within_a_document(docs):
+    chance = random.Random(9)
+    stock = words(chance, 20000)
+    some = lambda n: " ".join(chance.choices(stock, k=n))
+    own, shared = some(80), some(80)
+    table = docs([(1, f"{some(50)} {own} {some(50)} {own} {some(50)}"), (2, f"{shared} {some(50)} {shared}"), (3, f"{some(50)} {shared}")])
+    passages = repeated_passages.find_repeated_passages(table)
+    left = {r["doc_id"]: r["text"] for r in repeated_passages.without_spare_passages(table, passages).collect()}
+    middle = lambda text: text[100:-100]
+    assert [left[1].count(middle(own)), left[2].count(middle(shared)), left[3].count(middle(shared))] == [1, 1, 0]
+
+
 def test_near_vectors_equal_comparing_all(spark, tmp_path):
     random_numbers = np.random.default_rng(5)
     centres = random_numbers.normal(size=(60, 16))
