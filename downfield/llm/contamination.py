@@ -1,8 +1,9 @@
 """Benchmark items that leaked into documents.
 
-Items are fingerprinted in windows sized to them: the largest power of two of
-words that fits an item twice, so that one changed word always leaves a
-window as it was. Every window of those sizes in every document gets a
+Items are fingerprinted in overlapping windows: the largest power of two of
+words that fits an item twice, but eight at most. A changed word takes five
+shingles away, so an item that keeps four fifths of them has a stretch of
+unchanged words that is long enough to hold a window. Every window of those sizes in every document gets a
 fingerprint too (SimHash: the majority of the words' hash bits). Fingerprints
 are indexed in four blocks; two that differ in at most three bits have an
 equal block, so none within that radius is missed. What the index finds is
@@ -27,7 +28,7 @@ from downfield.sources.tables import read_table
 SHINGLE = 5
 SIMILAR = 0.8
 RADIUS = 3
-LEAST_WINDOW = 4
+LEAST_WINDOW, MOST_WINDOW = 4, 8
 # Documents meet the items in blocks of this many, which bounds what is broadcast.
 ITEMS_PER_BLOCK = 50_000
 
@@ -73,9 +74,9 @@ def prepare_items(rows: list[tuple[int, str]]) -> Items:
         words, _ = _words([text or ""])
         if item is None or len(words) < SHINGLE:
             continue
-        size = max(LEAST_WINDOW, 2 ** int(np.log2(len(words) // 2)))
+        size = min(MOST_WINDOW, max(LEAST_WINDOW, 2 ** int(np.log2(len(words) // 2))))
         _, prints = next(_fingerprints(words, [size]))
-        for offset in {*range(0, len(prints), size), len(prints) - 1}:
+        for offset in {*range(0, len(prints), size // 2), len(prints) - 1}:
             found.setdefault(size, []).append((prints[offset], len(ids), offset))
         ids.append(item)
         lengths.append(len(words))

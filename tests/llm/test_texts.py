@@ -96,6 +96,23 @@ def test_benchmark_items_found_with_a_changed_word(spark, docs, odd):
     assert contamination.find_items(odd, benchmark.limit(0)).count() == odd.count()
 
 
+def test_long_benchmark_items_found_with_scattered_changes():
+    chance = random.Random(12)
+    stock, items, texts = [f"w{i}" for i in range(5000)], [], []
+    for i in range(300):
+        n, changes = chance.choice([(70, 2), (150, 5), (300, 11)])
+        item = chance.choices(stock, k=n)
+        text = list(item)
+        for at in chance.sample(range(n), changes):
+            text[at] = "changed"
+        items.append((i, " ".join(item)))
+        texts.append(" ".join([*chance.choices(stock, k=40), *text, *chance.choices(stock, k=40)]))
+    sets = lambda text: {tuple(w[i : i + 5]) for w in [text.split()] for i in range(len(w) - 4)}
+    expected = [{i} if len(sets(item) & sets(text)) >= 0.8 * len(sets(item)) else set() for (i, item), text in zip(items, texts, strict=True)]
+    assert sum(map(len, expected)) > 250
+    assert [set(x) for x in contamination._matches(texts, contamination.prepare_items(items))] == expected
+
+
 def test_fixed_formats_equal_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
