@@ -8,8 +8,8 @@ A pattern is trusted by the share of its different values that are known; a
 value is trusted as much as its best pattern. A few rounds let trusted values
 vouch for further patterns.
 
-Only identifier-like tokens (holding digits or an @) and the seeds enter the
-graph, so it is small beside the texts, which are read once.
+Only identifier-like tokens (holding digits or an @; digit groups parted by
+single spaces are one) and the seeds enter the graph, so it is small beside the texts, which are read once.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+# Groups of digits that may be parts of one number.
+DIGITS = re.compile(r"[0-9]+(?:-[0-9]+)*")
 WORD = re.compile(r"[^\W\d]+")
 LEAST_DIGITS = 4
 
@@ -80,8 +82,9 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return wide + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
-def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    found = [(a, b, kind) for a, kind, b in known]
+def _tokens(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Places of tokens that hold digits or an @ and overlap nothing known; neighbouring digit groups are one."""
+    start, end, digits = 0, 0, False
     taken = iter(known)
     span = next(taken, None)
     for m in TOKEN.finditer(text):
@@ -90,8 +93,21 @@ def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
             span = next(taken, None)
         token = m[0]
         a, b = a + len(token) - len(token.lstrip("([{<\"'")), b - len(token) + len(token.rstrip(".,;:!?)]}>\"'"))
-        if a < b and not (span and span[0] < b) and ("@" in token or sum(map(str.isdigit, token)) >= LEAST_DIGITS):
-            found.append((a, b, -1))
+        if a >= b or (span and span[0] < b):
+            continue
+        more = DIGITS.fullmatch(text, a, b) is not None
+        if not (digits and more and a == end + 1 and text[end] == " "):
+            if start < end:
+                yield start, end
+            start = a
+        end, digits = b, more
+    if start < end:
+        yield start, end
+
+
+def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
+    found = [(a, b, kind) for a, kind, b in known]
+    found += [(a, b, -1) for a, b in _tokens(text, known) if "@" in text[a:b] or sum(map(str.isdigit, text[a:b])) >= LEAST_DIGITS]
     return [{"start": a, "end": b, "kind": kind, "value": text[a:b], "patterns": p} for a, b, kind in found if (p := _patterns(text, a, b))]
 
 

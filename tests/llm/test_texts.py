@@ -135,6 +135,14 @@ def test_context_finds_identifiers_of_unknown_form(docs, odd, tmp_path):
     assert personal_data.find_personal_data(odd.limit(0), str(tmp_path / "c")).count() == 0
 
 
+def test_context_finds_numbers_written_with_spaces(docs, tmp_path):
+    # All numbers here are made up for the test.
+    rows = [(i, f"well, my phone number is +1 (555) 010-{i:04d} today") for i in range(20)]
+    rows += [(50, "well, my phone number is 555 0101 today"), (51, "well, my phone number is 020 794 609, today"), (52, "In 2020, 15 of 300 came")]
+    found = {r["doc_id"]: [r["text"][x["start"] : x["end"]] for x in r["learned"]] for r in personal_data.find_personal_data(docs(rows), str(tmp_path)).join(docs(rows).select("doc_id", "text"), "doc_id").collect()}
+    assert [found[i] for i in (50, 51, 52)] == [["555 0101"], ["020 794 609"], []]
+
+
 def test_licence_places_equal_a_scan_for_phrases(docs, odd):
     chance = random.Random(4)
     words = "under the mit license apache version 2 cc by nc x".split()
