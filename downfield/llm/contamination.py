@@ -13,6 +13,7 @@ there, weighted by how few items hold each.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.llm import codes as text_codes
+from downfield.llm.components import stored
 from downfield.sources.tables import read_table
+from downfield.workspace import new_run_dir
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -67,8 +70,12 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return text_codes.word_hashes(codes, starts, ends), np.append(np.searchsorted(starts, begins), len(starts))
 
 
-def prepare_items(rows: list[tuple[int, str]]) -> Items:
-    """Index items given as (id, text). Items of fewer words than a shingle cannot be told from chance and are left out."""
+def prepare_items(rows: list[tuple[int, str]], holders: tuple[np.ndarray, np.ndarray] | None = None) -> Items:
+    """Index items given as (id, text). Items of fewer words than a shingle cannot be told from chance and are left out.
+
+    `holders` has all their shingles in order, and how many items of the
+    whole benchmark hold each; without it, the rows are the whole benchmark.
+    """
     ids, lengths, shingles, found = [], [], [], {}
     for item, text in rows:
         words, _ = _words([text or ""])
@@ -81,7 +88,7 @@ def prepare_items(rows: list[tuple[int, str]]) -> Items:
         ids.append(item)
         lengths.append(len(words))
         shingles.append(np.unique(text_codes.shingles(words, SHINGLE)))
-    held, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *shingles]), return_counts=True)
+    held, counts = holders or np.unique(np.concatenate([np.empty(0, np.uint64), *shingles]), return_counts=True)
     weights = [1.0 / counts[np.searchsorted(held, x)] for x in shingles]
     windows = {size: (np.array([x[0] for x in w], np.uint64), *(np.array([x[k] for x in w]) for k in (1, 2))) for size, w in found.items()}
     blocks = {}
@@ -126,15 +133,33 @@ def _matches(texts: list[str], items: Items) -> list[dict[int, tuple[float, int]
     return found
 
 
-def _item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
-    """The items in broadcast blocks of bounded size."""
-    rows, block = benchmark.select("item_id", "text").toLocalIterator(), []
-    for row in rows:
-        block.append((row["item_id"], row["text"]))
-        if len(block) == ITEMS_PER_BLOCK:
-            yield benchmark.sparkSession.sparkContext.broadcast(prepare_items(block))
-            block = []
-    yield benchmark.sparkSession.sparkContext.broadcast(prepare_items(block))
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different shingles of each item (block, text), with its block."""
+    for batch in batches:
+        for block, text in zip(batch.column(0), batch.column(1), strict=True):
+            found = np.unique(text_codes.shingles(_words([text.as_py() or ""])[0], SHINGLE)).view(np.int64)
+            yield pa.record_batch([pa.array(np.full(len(found), block.as_py()), pa.int32()), pa.array(found)], names=["block", "shingle"])
+
+
+def _item_blocks(benchmark: DataFrame, folder: str) -> Iterator[Broadcast]:
+    """The items in broadcast blocks of bounded size, weighted over the whole benchmark."""
+    context = benchmark.sparkSession.sparkContext
+    items = benchmark.where("item_id is not null").select("item_id", "text")
+    blocks = math.ceil(items.count() / ITEMS_PER_BLOCK)
+    if blocks <= 1:
+        yield context.broadcast(prepare_items([tuple(row) for row in items.collect()]))
+        return
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).cast("int")
+    items = stored(items.withColumn("block", number), f"{folder}/items")
+    shingles = stored(items.select("block", "text").mapInArrow(_item_shingles, "block int, shingle bigint"), f"{folder}/shingles")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks"))
+    counts = stored(counts.select("shingle", "n", F.explode("blocks").alias("block")), f"{folder}/counts")
+    for block in range(blocks):
+        held = counts.where(F.col("block") == block).select("shingle", "n").toArrow()
+        shingle, n = held.column("shingle").to_numpy().view(np.uint64), held.column("n").to_numpy()
+        order = np.argsort(shingle)
+        rows = items.where(F.col("block") == block).select("item_id", "text").collect()
+        yield context.broadcast(prepare_items([tuple(row) for row in rows], (shingle[order], n[order])))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "leaks") -> DataFrame:
@@ -142,7 +167,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", into:
 
     `benchmark` has item_id and text. Null and empty texts contain nothing.
     Rows are independent: repeated rows and null keys stay as they are. A
-    column named `into` is replaced.
+    column named `into` is replaced. A benchmark of several blocks is searched
+    block by block, and the rows are stored after each.
     """
 
     def searcher(items: Broadcast) -> F.Column:
@@ -154,7 +180,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", into:
 
         return F.arrow_udf(run, f"array<{MATCH}>")(F.col(f"`{text}`"))
 
-    return docs.withColumn(into, F.concat(*map(searcher, _item_blocks(benchmark))))
+    folder, found, last = new_run_dir(docs.sparkSession, "benchmark"), docs, None
+    for number, items in enumerate(_item_blocks(benchmark, folder)):
+        if last:
+            found = stored(found, f"{folder}/found-{number}")
+            last.unpersist()
+        found = found.withColumn(into, F.concat(into, searcher(items)) if last else searcher(items))
+        last = items
+    return found
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,20 @@ def test_long_benchmark_items_found_with_scattered_changes():
     assert [set(x) for x in contamination._matches(texts, contamination.prepare_items(items))] == expected
 
 
+def test_benchmark_items_weigh_the_same_in_blocks(spark, docs, monkeypatch):
+    chance = random.Random(13)
+    own = [" ".join(f"w{chance.randrange(5000)}" for _ in range(40)) for _ in range(40)]
+    asked = "read the text below with care and choose the one answer that fits best"
+    benchmark = spark.createDataFrame([(i, f"{asked} {text}") for i, text in enumerate(own)], "item_id bigint, text string")
+    # Each document has an item's own words only, without the wording that all items share.
+    table = docs(list(enumerate(own)))
+    found = lambda: {(r["doc_id"], x["item_id"], round(x["similarity"], 9)) for r in contamination.find_items(table, benchmark).collect() for x in r["leaks"]}
+    whole = found()
+    assert {x[:2] for x in whole} == {(i, i) for i in range(40)}
+    monkeypatch.setattr(contamination, "ITEMS_PER_BLOCK", 13)
+    assert found() == whole
+
+
 def test_fixed_formats_equal_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
