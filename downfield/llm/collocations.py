@@ -41,7 +41,7 @@ UNKNOWN = "und"
 ENDS, GAPS = b".,;:!?\n\x0b\x0c\r", b" \t"
 # Texts are handled in groups of about this many bytes.
 GROUP_BYTES = 4_000_000
-# Bits of the filter: 16 MB for each task, whatever the corpus.
+# The filter has 2^27 bits (16 MB), whatever the corpus; Spark builds it from bitmaps of 2^15.
 FILTER_BITS, BITMAP = 27, 15
 
 
@@ -106,7 +106,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _found(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(2**FILTER_BITS - 1)
+    place = hashes & np.uint64(len(bits) * 8 - 1)
     return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
