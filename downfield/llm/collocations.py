@@ -40,7 +40,7 @@ UNKNOWN = "und"
 
 ENDS, GAPS = b".,;:!?\n\x0b\x0c\r", b" \t"
 # Texts are handled in groups of about this many bytes.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_000_000
 # The filter has 2^27 bits (16 MB), whatever the corpus; Spark builds it from bitmaps of 2^15.
 FILTER_BITS, BITMAP = 27, 15
 
