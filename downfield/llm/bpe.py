@@ -125,6 +125,12 @@ class Codec:
         for parts, ids in zip(group, looked_up, strict=True):
             yield b"".join([fresh[x] if found is None else found for x, found in zip(parts, ids, strict=True)] if None in ids else ids)
 
+    def forget(self) -> None:
+        """Give back the memory of all stretches met so far."""
+        self.known.clear()
+        self.pieces.clear()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: bytes) -> str:
         """The text of ids, special tokens included."""
         numbers = np.frombuffer(ids, "<u4").tolist()
@@ -231,6 +237,8 @@ def encode(docs: DataFrame, vocabulary: Broadcast, text: str = "text", into: str
                     fields["decoded"] = pa.array([codec.decode(x.as_py()) for x in ids], pa.string())
                 found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, len(texts)).columns, found], [*batch.schema.names, into])
+        # The worker lives on and goes to other work.
+        codec.forget()
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(into, DataType.fromDDL(kind))]))
 

@@ -8,8 +8,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-# Beyond this code point all characters count as letters without case (ideographs).
-CASED = 0x20000
+# From this code point on there are no letters or digits, only tags, selectors and private characters.
+CHARACTERS = 0x34000
 # Texts are handled in groups of about this many characters, which bounds a task's memory.
 GROUP_CHARS = 500_000
 
@@ -19,10 +19,10 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 @lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lower case of each code point, and whether it belongs to a word or is a letter."""
-    characters = [chr(i) for i in range(CASED)]
-    lower = np.array([ord(x) if len(x := c.lower()) == 1 else i for i, c in enumerate(characters)] + [CASED], "<u4")
-    word = np.array([c.isalnum() for c in characters] + [True])
-    letter = np.array([c.isalpha() for c in characters] + [True])
+    characters = [chr(i) for i in range(CHARACTERS)]
+    lower = np.array([ord(x) if len(x := c.lower()) == 1 else i for i, c in enumerate(characters)] + [CHARACTERS], "<u4")
+    word = np.array([c.isalnum() for c in characters] + [False])
+    letter = np.array([c.isalpha() for c in characters] + [False])
     return lower, word, letter
 
 
@@ -45,13 +45,13 @@ def lower_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le", "surrogatepass"), "<u4")
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     lower = _tables()[0]
-    folded = lower[np.minimum(codes, CASED)]
-    return np.where(codes < CASED, folded, codes), np.cumsum(lengths) - lengths
+    folded = lower[np.minimum(codes, CHARACTERS)]
+    return np.where(codes < CHARACTERS, folded, codes), np.cumsum(lengths) - lengths
 
 
 def runs(codes: np.ndarray, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of word characters (or of letters only)."""
-    inside = _tables()[2 if letters_only else 1][np.minimum(codes, CASED)]
+    inside = _tables()[2 if letters_only else 1][np.minimum(codes, CHARACTERS)]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     return edges[::2], edges[1::2]
 

@@ -74,6 +74,13 @@ def test_language_of_unseen_and_mixed_texts(spark, docs, odd, small_dir):
     assert all((r["language"]["lang"] == "und") == (not re.search(r"[^\W\d_]", r["text"] or "")) for r in rows)
 
 
+def test_texts_without_a_letter_have_no_language(spark, docs, small_dir):
+    model = spark.sparkContext.broadcast(language.fit(spark.read.parquet(os.path.join(small_dir, "documents.parquet"))))
+    flag = "\U0001f3f4\U000e0067\U000e0062\U000e0065\U000e006e\U000e0067\U000e007f"
+    found = language.identify(docs([(1, flag), (2, "\U000f0000 12"), (3, "\U00020000")]), model)
+    assert [r["language"]["lang"] == "und" for r in found.orderBy("doc_id").collect()] == [True, True, False]
+
+
 def test_nothing_to_learn_from(odd):
     model = language.fit(odd.limit(0))
     assert model.languages == [] and next(language._label(["some text"], model))["lang"] == "und"
