@@ -1,12 +1,14 @@
 """Personal data in documents: fixed formats, and identifiers found by the company they keep.
 
 E-mail and IP addresses, card and phone numbers are recognised by format.
-They serve as seeds: the words around a known identifier form a pattern, and
-other values met in the same pattern may be identifiers that no format
-covers ("my phone number is 555 0101"). Patterns and values make up a graph.
-A pattern is trusted by the share of its different values that are known; a
-value is trusted as much as its best pattern. A few rounds let trusted values
-vouch for further patterns.
+They serve as seeds, as do long strings of random letters and digits: the
+words around a seed form a pattern, and other values met in the same pattern
+may be identifiers that no format covers ("my phone number is 555 0101",
+`token = "k3y-41997"`). Patterns and values make up a graph. A pattern is
+trusted by the share of its different values that are known; a value is
+trusted as much as its best pattern. Trusted values vouch for further patterns
+until a round adds no value. Random strings count as secrets only where a
+trusted pattern says so: elsewhere they may be digests or names of files.
 
 Only identifier-like tokens (holding digits or an @; digit groups parted by
 single spaces are one) and the seeds enter the graph, so it is small beside the texts, which are read once.
@@ -21,13 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.llm.components import stored
 from downfield.sources.tables import read_table
 from downfield.workspace import new_run_dir
 
-KINDS = ("email", "ip", "card", "phone")
+# Secrets are found by context alone.
+KINDS = ("email", "ip", "card", "phone", "secret")
+SECRET = KINDS.index("secret")
 
-# Rounds of scoring, known values that a pattern needs at least, and the trust from which a value counts.
-ROUNDS, SUPPORT, TRUST = 3, 3, 0.5
+# Known values that a pattern needs at least, and the trust from which a value counts.
+SUPPORT, TRUST = 3, 0.5
+# Context is what stands within so many characters of a value.
+REACH = 60
 
 SPAN = "struct<start: int, kind: int, end: int>"
 CANDIDATE = "struct<start: int, end: int, kind: int, value: string, patterns: array<string>>"
@@ -43,6 +50,10 @@ TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 # Groups of digits that may be parts of one number.
 DIGITS = re.compile(r"[0-9]+(?:-[0-9]+)*")
 WORD = re.compile(r"[^\W\d]+")
+# A name that a value is assigned to, and strings that look random.
+ASSIGNED = re.compile(r"([^\W\d]+)[\"']?\s*([=:])\s*[\"']?$")
+NAMED = re.compile(r"[^\W\d]+[=:](?!//|$)")
+RANDOM = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_+/-]{32,}={0,2}")
 LEAST_DIGITS = 4
 
 
@@ -75,11 +86,13 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The words around a place: two before it, and one on either side."""
-    before = [x.lower() for x in WORD.findall(text, max(0, start - 60), start)[-2:]]
-    after = [x.lower() for x in WORD.findall(text, end, end + 40)[:1]]
-    wide = [" ".join(before) + " _"] if len(before) == 2 else []
-    return wide + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
+    """What stands around a place: two words before it, one on either side, and the name it is assigned to."""
+    before = [x.lower() for x in WORD.findall(text, max(0, start - REACH), start)[-2:]]
+    after = [x.lower() for x in WORD.findall(text, end, end + REACH)[:1]]
+    found = [" ".join(before) + " _"] if len(before) == 2 else []
+    found += [f"{before[-1]} _ {after[0]}"] if before and after else []
+    assigned = ASSIGNED.search(text[max(0, start - REACH) : start])
+    return found + ([f"{assigned[1].lower()} {assigned[2]} _"] if assigned else [])
 
 
 def _tokens(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
@@ -92,6 +105,11 @@ def _tokens(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int,
         while span and span[2] <= a:
             span = next(taken, None)
         token = m[0]
+        if named := NAMED.match(token):
+            a, token = a + named.end(), token[named.end() :]
+        if token[0] in "\"'" and token[0] in token[1:]:
+            token = token[: token.index(token[0], 1)]
+            b = a + len(token)
         a, b = a + len(token) - len(token.lstrip("([{<\"'")), b - len(token) + len(token.rstrip(".,;:!?)]}>\"'"))
         if a >= b or (span and span[0] < b):
             continue
@@ -107,7 +125,9 @@ def _tokens(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int,
 
 def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
     found = [(a, b, kind) for a, kind, b in known]
-    found += [(a, b, -1) for a, b in _tokens(text, known) if "@" in text[a:b] or sum(map(str.isdigit, text[a:b])) >= LEAST_DIGITS]
+    for a, b in _tokens(text, known):
+        if "@" in text[a:b] or sum(map(str.isdigit, text[a:b])) >= LEAST_DIGITS:
+            found.append((a, b, SECRET if RANDOM.fullmatch(text, a, b) else -1))
     return [{"start": a, "end": b, "kind": kind, "value": text[a:b], "patterns": p} for a, b, kind in found if (p := _patterns(text, a, b))]
 
 
@@ -124,23 +144,28 @@ def _scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(rows, kind)
 
 
-def trusted_values(edges: DataFrame) -> DataFrame:
-    """Score the graph of patterns and values; return value, kind and trust of those values found to be identifiers.
+def trusted_values(edges: DataFrame, folder: str) -> DataFrame:
+    """Score the graph of patterns and values; return value, kind and trust of those that patterns show to be identifiers.
 
     `edges` has a row for each different (pattern, value), with the kind of
-    value (-1: not known).
+    value (-1: not known). Known values of other kinds than secrets are not
+    returned. Each round's values go below `folder`.
     """
-    known = edges.where("kind >= 0").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
-    seeds = known
-    for _ in range(ROUNDS):
+    seeds = edges.where("kind >= 0").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
+    sizes = stored(edges.groupBy("pattern").agg(F.count("*").alias("n")), f"{folder}/sizes")
+    asked = edges.where((F.col("kind") < 0) | (F.col("kind") == SECRET)).select("pattern", "value")
+    known, n_learned = seeds, -1
+    for step in range(1000):
         votes = edges.select("pattern", "value").join(known, "value").groupBy("pattern", "kind").agg(F.sum("trust").alias("known"), F.count("*").alias("n_known"))
-        sizes = edges.groupBy("pattern").agg(F.count_distinct("value").alias("n"))
         patterns = votes.where(F.col("n_known") >= SUPPORT).join(sizes, "pattern").select("pattern", "kind", (F.col("known") / F.col("n")).alias("trust"))
-        unknown = edges.where("kind < 0").select("pattern", "value").join(patterns, "pattern")
-        best = unknown.groupBy("value").agg(F.max(F.struct("trust", "kind")).alias("b")).select("value", "b.kind", "b.trust")
-        learned = best.where(F.col("trust") >= TRUST)
-        known = seeds.unionByName(learned)
-    return learned
+        best = asked.join(patterns, "pattern").groupBy("value").agg(F.max(F.struct("trust", "kind")).alias("b")).select("value", "b.kind", "b.trust")
+        learned = stored(best.where(F.col("trust") >= TRUST), f"{folder}/learned-{step}")
+        # Known values only ever gain trust, so an equal number means the same values.
+        before, n_learned = n_learned, learned.count()
+        if n_learned == before:
+            return learned
+        known = seeds.unionByName(learned.join(seeds, "value", "left_anti"))
+    raise RuntimeError("the patterns did not settle")
 
 
 def find_personal_data(docs: DataFrame, folder: str, text: str = "text") -> DataFrame:
@@ -161,8 +186,8 @@ def find_personal_data(docs: DataFrame, folder: str, text: str = "text") -> Data
     candidates = scanned.select("_row", F.explode("_scan.candidates").alias("c")).select("_row", "c.*")
     edges = candidates.select(F.explode("patterns").alias("pattern"), "value", "kind").groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
     edges.write.parquet(f"{folder}/edges")
-    values = trusted_values(spark.read.parquet(f"{folder}/edges"))
-    spans = candidates.where("kind < 0").drop("kind").join(values, "value").groupBy("_row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("learned"))
+    values = trusted_values(spark.read.parquet(f"{folder}/edges"), f"{folder}/values")
+    spans = candidates.where((F.col("kind") < 0) | (F.col("kind") == SECRET)).drop("kind").join(values, "value").groupBy("_row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("learned"))
     joined = scanned.join(spans, "_row", "left")
     empty = F.array().cast(f"array<{SPAN}>")
     return joined.select(*(F.col(f"`{c}`") for c in others), F.col("_scan.base").alias("base"), F.coalesce("learned", empty).alias("learned"))
@@ -178,5 +203,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_personal_data(docs, new_run_dir(spark, "personal-data"))
     count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("bigint")
-    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(KINDS) if k != SECRET]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.concat("base", "learned")).alias("spans"))

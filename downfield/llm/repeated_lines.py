@@ -213,7 +213,7 @@ def drop_repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text:
     repeated = stored(find_repeated_lines(docs, f"{folder}/lines", key, text), f"{folder}/repeated")
     copies = _near_copies(docs, repeated, f"{folder}/copies", key, text)
     spare = repeated.where(F.size("spare") > 0).select(F.col(key).alias("_key"), "spare")
-    spare = stored(spare.join(copies, F.col("_key") == F.col("_copy"), "left").select("_key", "spare", F.col("_copy").isNotNull().alias("_copy")), f"{folder}/spare")
+    spare = stored(spare.join(copies, F.col("_key") == F.col("_copy"), "left").select("_key", F.col("spare").alias("_spare"), F.col("_copy").isNotNull().alias("_copy")), f"{folder}/spare")
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spares, near_copies in batches:
@@ -231,8 +231,10 @@ def drop_repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text:
             yield pa.array(rows, pa.struct({"text": pa.string(), "n": pa.int64()}))
 
     joined = docs.drop("n_spare").join(if_small(spare), docs[key] == spare["_key"], "left")
-    result = joined.withColumn("_cut", F.arrow_udf(cut, "struct<text: string, n: bigint>")(F.col(f"`{text}`"), F.col("spare"), F.col("_copy")))
-    return result.withColumns({text: F.col("_cut.text"), "n_spare": F.col("_cut.n")}).drop("_cut", "_key", "_copy", "spare")
+    # Only texts with lines to cut leave Spark.
+    some, whole = F.col("_spare").isNotNull(), F.col(f"`{text}`")
+    result = joined.withColumn("_cut", F.arrow_udf(cut, "struct<text: string, n: bigint>")(F.when(some, whole), F.col("_spare"), F.col("_copy")))
+    return result.withColumns({text: F.when(some, F.col("_cut.text")).otherwise(whole), "n_spare": F.col("_cut.n")}).drop("_cut", "_key", "_copy", "_spare")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from downfield.llm import near_copies, near_vectors, repeated_lines, repeated_passages
 from downfield.llm.components import connected
@@ -99,6 +100,7 @@ def test_repeated_lines_leave_the_first_and_whole_copies(docs, odd, tmp_path):
     assert found[0]["text"] == rows[0][1] and found[0]["n_spare"] == 0
     assert all(found[i]["text"] == f"{bodies[i]}\n\nend {i}" for i in range(1, 12))
     assert found[50]["text"] == rows[3][1]
+    odd = odd.withColumn("spare", F.lit("a name that the operator uses"))
     same = repeated_lines.drop_repeated_lines(odd, str(tmp_path / "b")).select("text").collect()
     assert sorted(map(repr, same)) == sorted(map(repr, odd.select("text").collect()))
     assert repeated_lines.drop_repeated_lines(odd.limit(0), str(tmp_path / "c")).count() == 0

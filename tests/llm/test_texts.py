@@ -164,6 +164,27 @@ def test_context_finds_numbers_written_with_spaces(docs, tmp_path):
     assert [found[i] for i in (50, 51, 52)] == [["555 0101"], ["020 794 609"], []]
 
 
+def test_context_finds_secrets(docs, tmp_path):
+    # All keys here are made up for the test.
+    chance = random.Random(21)
+    key = lambda n: "".join(chance.choices("0123456789abcdef", k=n - 2)) + "a1"
+    word = lambda: "".join(chance.choices("etaoinshrdlu", k=7))
+    rows = [(i, f'{word()} {word()} token = "{key(40)}"### {word()}') for i in range(30)]
+    rows += [(50, f"{word()} token='k3y-41997' {word()}"), (51, f"{word()} {key(40)} {word()}"), (52, f"{word()} total = 41997 {word()}")]
+    found = personal_data.find_personal_data(docs(rows), str(tmp_path)).join(docs(rows).select("doc_id", "text"), "doc_id").collect()
+    found = {r["doc_id"]: [(personal_data.KINDS[x["kind"]], r["text"][x["start"] : x["end"]]) for x in r["learned"]] for r in found}
+    assert all(found[i] == [("secret", re.search("[0-9a-f]{40}", rows[i][1])[0])] for i in range(30))
+    assert [found[i] for i in (50, 51, 52)] == [[("secret", "k3y-41997")], [], []]
+
+
+def test_trust_spreads_as_by_hand(spark, tmp_path):
+    edges = [("call _", "p1", 3), ("call _", "p2", 3), ("call _", "p3", 3), ("call _", "x", -1)]
+    edges += [("ring _", "p1", 3), ("ring _", "p2", 3), ("ring _", "x", -1), ("ring _", "y", -1), ("year _", "p1", 3), ("year _", "z", -1)]
+    found = personal_data.trusted_values(spark.createDataFrame(edges, "pattern string, value string, kind int"), str(tmp_path))
+    # First x counts with 3/4. Then it vouches for y with (2 + 3/4) / 4 and gains itself: (3 + 3/4) / 4. The third round adds no value.
+    assert {(r["value"], r["kind"], r["trust"]) for r in found.collect()} == {("x", 3, (3 + 0.9375) / 4), ("y", 3, (2 + 0.9375 + 0.6875) / 4)}
+
+
 def test_licence_places_equal_a_scan_for_phrases(docs, odd):
     chance = random.Random(4)
     words = "under the mit license apache version 2 cc by nc x".split()
