@@ -11,7 +11,8 @@ from downfield.plans.feed_sql import CURRENT_PLAYS_SQL
 from downfield.schema import PLAY_FEED_COLUMNS
 from downfield.sources import tables
 from downfield.sources.current_table import CurrentPlaysTable
-from downfield.workspace import new_run_dir
+from downfield.sources.daily_loads import DailyLoads
+from downfield.workspace import new_run_dir, shared_dir
 
 
 def current_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +21,36 @@ def current_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_play_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole feed into a new current-plays table and return the table."""
-    table = CurrentPlaysTable(spark, new_run_dir(spark, "current-plays"), create=True)
+    table = CurrentPlaysTable(spark, new_run_dir(spark, "current-plays"))
     table.merge(tables.play_feed(spark, data_dir))
     return table.read()
 
 
+def daily_feed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every day of the feed into a stored table and return the log of the loads.
+
+    The table belongs to this version of the feed: running the job again
+    continues a stopped load or finds nothing to do. To load a growing feed,
+    give `DailyLoads` a folder of its own and call `load` every day.
+    """
+    loads = DailyLoads(spark, shared_dir(spark, "daily-loads", tables.input_version(spark, data_dir, "play_feed")))
+    loads.load(tables.play_feed(spark, data_dir))
+    return loads.log()
+
+
+DAILY_FEED_LOADS_SQL = """
+WITH sent AS (
+  SELECT game_id, play_id, CAST(timezone('UTC', ingested_at) AS DATE) AS load_date, COUNT(*) AS n,
+         COUNT(DISTINCT ingested_at) AS versions,
+         MIN(CAST(timezone('UTC', ingested_at) AS DATE)) = MIN(MIN(CAST(timezone('UTC', ingested_at) AS DATE))) OVER (PARTITION BY game_id, play_id) AS is_new
+  FROM play_feed GROUP BY ALL
+)
+SELECT load_date, CAST(SUM(n) AS BIGINT) AS records, CAST(SUM(n - versions) AS BIGINT) AS copies, COUNT(*) FILTER (WHERE is_new) AS inserted,
+       COUNT(*) FILTER (WHERE NOT is_new) AS updated,
+       CAST(SUM(COUNT(*) FILTER (WHERE is_new)) OVER (ORDER BY load_date) AS BIGINT) AS plays
+FROM sent GROUP BY load_date
+"""
+
 UPSERT_PLAY_FEED_SQL = "WITH" + CURRENT_PLAYS_SQL + "\nSELECT * FROM current_plays"
 
 

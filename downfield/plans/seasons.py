@@ -45,36 +45,23 @@ def clean_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_summary(land_season_files(spark, data_dir))
 
 
-def write_cleaned_seasons(parsed: DataFrame, path: str) -> None:
-    """Write one cleaned output per season; only the seasons in `parsed` are replaced."""
-    (
-        cleaning.clean(parsed)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season")
-        .parquet(path)
-    )
-
-
-def read_cleaned_seasons(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(path).select(*LANDED_COLUMNS)
+def write_cleaned_seasons(parsed: DataFrame, store: SeasonStore) -> None:
+    """Write one cleaned output per season; all seasons in `parsed` are replaced, others stay."""
+    # One row per season reaches this process.
+    found = [r["season"] for r in parsed.select("season").distinct().collect()]
+    store.replace_seasons(cleaning.clean(parsed), found)
 
 
 def clean_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = os.path.join(new_run_dir(spark, "cleaned-seasons"), "cleaned")
-    write_cleaned_seasons(land_season_files(spark, data_dir), out)
-    return read_cleaned_seasons(spark, out)
-
+    store = SeasonStore(spark, new_run_dir(spark, "cleaned-seasons"))
+    write_cleaned_seasons(land_season_files(spark, data_dir), store)
+    return store.read()
 
-def combine_cleaned(
-    spark: SparkSession, cleaned_path: str, out_path: str, first=COMBINED_FIRST_SEASON, last=COMBINED_LAST_SEASON
-) -> DataFrame:
-    """Union the cleaned seasons `first`..`last` into one Parquet table.
 
-    The season filter prunes the cleaned folders, so other seasons are not read.
-    """
-    cleaning.keep_seasons(read_cleaned_seasons(spark, cleaned_path), first, last).write.parquet(out_path)
-    return spark.read.schema(LANDED_SCHEMA).parquet(out_path).select(*LANDED_COLUMNS)
+def combine_cleaned(store: SeasonStore, out_path: str, first=COMBINED_FIRST_SEASON, last=COMBINED_LAST_SEASON) -> DataFrame:
+    """Union the cleaned seasons `first`..`last` into one Parquet table; other seasons are not read."""
+    store.read(first, last).write.parquet(out_path)
+    return store.spark.read.schema(LANDED_SCHEMA).parquet(out_path)
 
 
 def write_combined_csv(df: DataFrame, path: str) -> None:
@@ -84,14 +71,14 @@ def write_combined_csv(df: DataFrame, path: str) -> None:
 
 def combine_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "combined-seasons")
-    cleaned = os.path.join(run, "cleaned")
-    write_cleaned_seasons(land_season_files(spark, data_dir), cleaned)
-    return combine_cleaned(spark, cleaned, os.path.join(run, "combined"))
+    store = SeasonStore(spark, os.path.join(run, "cleaned"))
+    write_cleaned_seasons(land_season_files(spark, data_dir), store)
+    return combine_cleaned(store, os.path.join(run, "combined"))
 
 
 def ingest_new_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First run of the season loader into an empty season table."""
-    store = SeasonStore(spark, os.path.join(new_run_dir(spark, "season-table"), "seasons"), create=True)
+    """First run of the season loader into an empty season table; a store opened again continues where it stopped."""
+    store = SeasonStore(spark, new_run_dir(spark, "season-table"))
     return ingest(store, land_season_files(spark, data_dir), INGEST_FIRST_SEASON, INGEST_LAST_SEASON)
 
 

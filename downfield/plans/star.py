@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.operators import star
+from downfield.plans import seasons
 from downfield.plans.features import combined_plays
 from downfield.plans.feed_sql import COMBINED_PLAYS_SQL
 from downfield.schema import PLAY_COLUMNS
@@ -20,7 +21,7 @@ from downfield.workspace import new_run_dir, shared_dir
 
 
 def new_store(spark: SparkSession, job: str) -> StarStore:
-    return StarStore(spark, os.path.join(new_run_dir(spark, job), "star"), create=True)
+    return StarStore(spark, os.path.join(new_run_dir(spark, job), "star"))
 
 
 def refreshed_store(spark: SparkSession, data_dir: str, job: str = "star") -> StarStore:
@@ -116,13 +117,8 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     names = tables.franchises(spark, data_dir)
     store = new_store(spark, "incremental-load")
     store.load(plays.filter(F.col("season").between(2020, 2022)), names, "append")
-    # The versioned table keeps the first batch's version readable after the append.
-    first_version = store.tables["team"].live_versions()[0][1]
-    first = (
-        spark.read.schema(store.tables["team"].schema)
-        .parquet(first_version)
-        .select("team_abbr", F.col("id").alias("id_after_first"))
-    )
+    # The table as it is now stays readable after the append.
+    first = store.read("team").select("team_abbr", F.col("id").alias("id_after_first"))
     store.load(plays.filter(F.col("season").between(2023, 2024)), names, "append")
     second = store.read("team").select("team_abbr", F.col("id").alias("id_after_second"))
     return second.join(first, "team_abbr", "left").select("team_abbr", "id_after_first", "id_after_second")
@@ -136,6 +132,12 @@ def delete_season_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.counts()
 
 
+def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the landed season files into star tables loaded from the feed; report what each season gained."""
+    store = refreshed_store(spark, data_dir, "backfill")
+    return store.backfill(seasons.combine_seasons(spark, data_dir), seasons.quarantine_feed_lines(spark, data_dir), tables.franchises(spark, data_dir))
+
+
 # --- a refreshed star shared by the read-only jobs -----------------------------
 
 _STORES: dict[str, StarStore] = {}
@@ -146,8 +148,8 @@ def stored_star(spark: SparkSession, data_dir: str) -> StarStore:
 
     Jobs that only read the star share one refresh per input version; the
     store lives below the work folder and is found again by the version of
-    its inputs. The play table is loaded last, so a load that was stopped on
-    the way is done again.
+    its inputs. A load that was stopped on the way left nothing and is done
+    again.
     """
     fp = tables.input_version(spark, data_dir, "play_feed", "franchises")
     key = f"{spark.sparkContext.applicationId}:{fp}"
@@ -155,8 +157,7 @@ def stored_star(spark: SparkSession, data_dir: str) -> StarStore:
         return _STORES[key]
     root = shared_dir(spark, "star", fp)
     store = StarStore(spark, root)
-    if store.tables["play"].is_empty():
-        store = StarStore(spark, root, create=True)
+    if not store.is_loaded():
         store.load(combined_plays(spark, data_dir), tables.franchises(spark, data_dir), "refresh")
     _STORES[key] = store
     return store

@@ -154,6 +154,13 @@ PLAY_FIELDS = [
 PLAY_SCHEMA = T.StructType([T.StructField(n, t, nl) for n, t, nl in PLAY_FIELDS])
 PLAY_COLUMNS = [n for n, _, _ in PLAY_FIELDS]
 
+# A line of a season file that could not be parsed.
+REJECTED_LINE_SCHEMA = _struct([("source_file", _S), ("line_no", _L), ("line", _S), ("reason", _S)])
+
+DAILY_LOAD_SCHEMA = T.StructType(
+    [T.StructField("load_date", T.DateType())] + [T.StructField(n, T.LongType()) for n in ("records", "copies", "inserted", "updated", "plays")]
+)
+
 STAR_SCHEMAS = {
     "season": SEASON_SCHEMA,
     "team": TEAM_SCHEMA,

@@ -1,9 +1,9 @@
 """The current-plays table: the latest record of every play, kept by merging.
 
-The table is stored by season, and each season is replaced as a unit, so a
-batch of new records rewrites only the seasons it touches. A record that
-moves a play to another season also rewrites the season holding the play's
-older version, found by a key-only scan of the table.
+The table is stored by season, so a batch of new records rewrites only the
+seasons it touches. A record that moves a play to another season also
+rewrites the season holding the play's older version, found by a key-only scan
+of the table.
 """
 
 from __future__ import annotations
@@ -14,33 +14,31 @@ from pyspark.sql import functions as F
 from downfield.config import PLAY_KEY
 from downfield.operators.current import merge_latest
 from downfield.schema import PLAY_FEED_COLUMNS, PLAY_FEED_SCHEMA
-from downfield.sources.versioned import VersionedTable
+from downfield.sources.stored_tables import State, StoredTables
+
+
+def merged_seasons(tables: StoredTables, state: State, batch: DataFrame, name: str = "plays") -> dict[str, list[str]]:
+    """Write the seasons that `batch` touches anew; return the folders of all seasons."""
+    batch = batch.select(*PLAY_FEED_COLUMNS)
+    stored = state.folders.get(name, {})
+    touched = set()
+    if stored:
+        moved_from = tables.read(name, state).select(*PLAY_KEY, "season").join(batch.select(*PLAY_KEY).distinct(), list(PLAY_KEY), "left_semi")
+        # Bounded: one row per season touched by the batch.
+        seasons = batch.select("season").union(moved_from.select("season")).distinct()
+        touched = {r["part"] for r in seasons.select(F.col("season").cast("string").alias("part")).collect()}
+    merged = merge_latest(tables.read(name, state, sorted(touched & set(stored))), batch)
+    return {part: paths for part, paths in stored.items() if part not in touched} | tables.write(name, merged, by="season")
 
 
 class CurrentPlaysTable:
-    def __init__(self, spark: SparkSession, root: str, partition_col: str = "season", create: bool = False):
-        self.spark = spark
-        self.partition_col = partition_col
-        self.table = VersionedTable(spark, root, PLAY_FEED_SCHEMA, partition_col=partition_col)
-        if create:
-            self.table.create()
+    def __init__(self, spark: SparkSession, root: str):
+        self.tables = StoredTables(spark, root, {"plays": PLAY_FEED_SCHEMA})
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.tables.read("plays")
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert `batch`; merging the same records again changes nothing."""
-        batch = batch.select(*PLAY_FEED_COLUMNS)
-        pcol = self.partition_col
-        current = self.read()
-        batch_keys = batch.select(*PLAY_KEY).distinct()
-        moved_from = current.select(*PLAY_KEY, pcol).join(batch_keys, list(PLAY_KEY), "left_semi").select(pcol)
-        # Bounded: one row per season touched by the batch.
-        touched = [r[0] for r in batch.select(pcol).union(moved_from).distinct().collect()]
-        existing = current.filter(F.col(pcol).isin(touched))
-        merged = merge_latest(existing, batch)
-        # A play whose latest record moved season must vanish from its old season;
-        # rewriting every touched season from the merged rows does that.
-        self.table.commit(
-            {**{str(s): None for s in touched}, **self.table.write_version(merged)},
-        )
+        state = self.tables.state()
+        self.tables.switch(state, state.folders | {"plays": merged_seasons(self.tables, state, batch)})

@@ -1,8 +1,8 @@
 """The loaded-seasons table and the incremental season loader.
 
-Each season of the table is committed on its own, so a season counts as
-held only once its write committed. A run stopped before a commit leaves
-that season absent; the next run loads it and skips the committed ones.
+Each season is switched on its own, so a season counts as held only once its
+write ended. A run stopped before leaves that season absent; the next run
+loads it and skips the others.
 """
 
 from __future__ import annotations
@@ -11,27 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.schema import LANDED_SCHEMA
-from downfield.sources.versioned import VersionedTable
+from downfield.sources.stored_tables import StoredTables
 
 
 class SeasonStore:
-    def __init__(self, spark: SparkSession, root: str, create: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = VersionedTable(spark, root, LANDED_SCHEMA, partition_col="season")
-        if create:
-            self.table.create()
+        self.tables = StoredTables(spark, root, {"seasons": LANDED_SCHEMA})
 
     def held(self) -> list[int]:
-        return sorted(int(p) for p in self.table.partitions())
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def append_seasons(self, rows: DataFrame) -> None:
-        """Write the seasons in `rows` in one job, then commit each season."""
-        entries = self.table.write_version(rows)
-        for season in sorted(entries):
-            self.table.commit({season: entries[season]})
+        return sorted(int(part) for part in self.tables.state().folders.get("seasons", {}))
+
+    def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
+        """All seasons, or those from `first` to `last`; the others' files are not read."""
+        if first is None:
+            return self.tables.read("seasons")
+        return self.tables.read("seasons", parts=[str(season) for season in range(first, last + 1)])
+
+    def append_seasons(self, rows: DataFrame) -> dict[int, int]:
+        """Write the seasons in `rows` in one job and add them one by one; return the rows of each."""
+        written = self.tables.write("seasons", rows, by="season")
+        for season in sorted(written):
+            state = self.tables.state()
+            self.tables.switch(state, {"seasons": state.folders.get("seasons", {}) | {season: written[season]}})
+        return {int(season): self.tables.read("seasons", parts=[season]).count() for season in written}
+
+    def replace_seasons(self, rows: DataFrame, seasons: list[int]) -> None:
+        """Put `rows` in the place of these seasons; one without rows is empty afterwards. Others stay."""
+        state = self.tables.state()
+        gone = {str(season) for season in seasons}
+        kept = {part: paths for part, paths in state.folders.get("seasons", {}).items() if part not in gone}
+        self.tables.switch(state, {"seasons": kept | self.tables.write("seasons", rows, by="season")})
 
 
 def ingest_new_seasons(store: SeasonStore, parsed: DataFrame, start: int, end: int) -> DataFrame:
@@ -40,25 +50,9 @@ def ingest_new_seasons(store: SeasonStore, parsed: DataFrame, start: int, end: i
     Returns one row per year: status `loaded`, `skipped` or `unavailable`, and
     the rows written for it.
     """
-    spark = store.spark
-    held = store.held()
-    counts = parsed.filter(F.col("season").between(start, end)).groupBy("season").agg(F.count(F.lit(1)).alias("n"))
-    years = spark.range(start, end + 1).select(F.col("id").cast("int").alias("season"))
-    plan = years.join(counts, "season", "left").select(
-        "season",
-        F.when(F.col("season").isin(held), F.lit("skipped"))
-        .when(F.col("n") > 0, F.lit("loaded"))
-        .otherwise(F.lit("unavailable"))
-        .alias("status"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-    )
-    # One row per year of the range reaches the driver.
-    plan_rows = plan.collect()
-    to_load = [r["season"] for r in plan_rows if r["status"] == "loaded"]
-    if to_load:
-        store.append_seasons(parsed.filter(F.col("season").isin(to_load)))
-    result = [
-        (r["season"], r["status"], r["n"] if r["status"] == "loaded" else 0)
-        for r in sorted(plan_rows, key=lambda r: r["season"])
-    ]
-    return spark.createDataFrame(result, "season int, status string, rows bigint")
+    held = set(store.held())
+    wanted = [year for year in range(start, end + 1) if year not in held]
+    written = store.append_seasons(parsed.filter(F.col("season").isin(wanted))) if wanted else {}
+    status = lambda year: "skipped" if year in held else "loaded" if year in written else "unavailable"
+    rows = [(year, status(year), written.get(year, 0)) for year in range(start, end + 1)]
+    return store.spark.createDataFrame(rows, "season int, status string, rows bigint")

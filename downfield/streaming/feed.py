@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from downfield.schema import PLAY_FEED_SCHEMA
 from downfield.sources import tables
 from downfield.sources.current_table import CurrentPlaysTable
-from downfield.workspace import new_run_dir
+from downfield.workspace import shared_dir
 
 
 def start_feed_upsert(spark: SparkSession, feed_path: str, table: CurrentPlaysTable, checkpoint: str, available_now=True):
@@ -41,8 +41,8 @@ def start_feed_upsert(spark: SparkSession, feed_path: str, table: CurrentPlaysTa
 
 
 def stream_play_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "feed-stream")
-    table = CurrentPlaysTable(spark, os.path.join(run, "current_plays"), create=True)
-    query = start_feed_upsert(spark, tables.table_path(data_dir, "play_feed"), table, os.path.join(run, "checkpoint"))
-    query.awaitTermination()
+    """Bring the current-plays table of this version of the feed up to date; a stopped run is continued."""
+    run = shared_dir(spark, "feed-stream", tables.input_version(spark, data_dir, "play_feed"))
+    table = CurrentPlaysTable(spark, os.path.join(run, "current_plays"))
+    start_feed_upsert(spark, tables.table_path(data_dir, "play_feed"), table, os.path.join(run, "checkpoint")).awaitTermination()
     return table.read()

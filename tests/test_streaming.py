@@ -32,7 +32,7 @@ def test_restart_picks_up_new_files_only(spark, tmp_root):
         part = next(f for f in os.listdir(src) if f.endswith(".parquet"))
         os.link(os.path.join(src, part), os.path.join(landing, f"{batch}.feed.parquet"))
 
-    table = CurrentPlaysTable(spark, os.path.join(tmp_root, "current"), create=True)
+    table = CurrentPlaysTable(spark, os.path.join(tmp_root, "current"))
     checkpoint = os.path.join(tmp_root, "checkpoint")
     land("b1")
     start_feed_upsert(spark, os.path.join(landing, "*.feed.parquet"), table, checkpoint).awaitTermination()
