@@ -40,15 +40,14 @@ def daily_feed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_FEED_LOADS_SQL = """
 WITH sent AS (
-  SELECT game_id, play_id, CAST(timezone('UTC', ingested_at) AS DATE) AS load_date, COUNT(*) AS n,
-         COUNT(DISTINCT ingested_at) AS versions,
-         MIN(CAST(timezone('UTC', ingested_at) AS DATE)) = MIN(MIN(CAST(timezone('UTC', ingested_at) AS DATE))) OVER (PARTITION BY game_id, play_id) AS is_new
-  FROM play_feed GROUP BY ALL
-)
+  SELECT game_id, play_id, CAST(timezone('UTC', ingested_at) AS DATE) AS load_date, COUNT(*) AS n, COUNT(DISTINCT ingested_at) AS versions
+  FROM play_feed GROUP BY 1, 2, 3
+),
+marked AS (SELECT *, load_date = MIN(load_date) OVER (PARTITION BY game_id, play_id) AS is_new FROM sent)
 SELECT load_date, CAST(SUM(n) AS BIGINT) AS records, CAST(SUM(n - versions) AS BIGINT) AS copies, COUNT(*) FILTER (WHERE is_new) AS inserted,
        COUNT(*) FILTER (WHERE NOT is_new) AS updated,
        CAST(SUM(COUNT(*) FILTER (WHERE is_new)) OVER (ORDER BY load_date) AS BIGINT) AS plays
-FROM sent GROUP BY load_date
+FROM marked GROUP BY load_date
 """
 
 UPSERT_PLAY_FEED_SQL = "WITH" + CURRENT_PLAYS_SQL + "\nSELECT * FROM current_plays"

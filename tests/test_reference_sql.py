@@ -6,10 +6,18 @@ import os
 import duckdb
 import pytest
 
-from downfield.plans import browse, features, feed, prepare, seasons, star
+from downfield.plans import browse, features, feed, history, prepare, seasons, situations, star
 
 CASES = {
     "upsert_play_feed": (feed.upsert_play_feed, feed.UPSERT_PLAY_FEED_SQL),
+    "daily_feed_loads": (feed.daily_feed_loads, feed.DAILY_FEED_LOADS_SQL),
+    "play_versions": (history.play_versions, history.PLAY_VERSIONS_SQL),
+    "answers_then_and_now": (history.answers_then_and_now, history.ANSWERS_THEN_AND_NOW_SQL),
+    "drive_summaries": (history.drive_summaries, history.DRIVE_SUMMARIES_SQL),
+    "play_calling_history": (history.play_calling_history, history.PLAY_CALLING_HISTORY_SQL),
+    "situation_tendencies": (situations.situation_tendencies, situations.SITUATION_TENDENCIES_SQL),
+    "field_goal_range": (situations.field_goal_range, situations.FIELD_GOAL_RANGE_SQL),
+    "feature_drift": (situations.feature_drift, situations.FEATURE_DRIFT_SQL),
     "restated_plays": (feed.restated_plays, feed.RESTATED_PLAYS_SQL),
     "late_play_records": (feed.late_play_records, feed.LATE_PLAY_RECORDS_SQL),
     "request_latency": (feed.request_latency, feed.REQUEST_LATENCY_SQL),
