@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downfield.config import CATEGORICAL_FEATURES, FOREST_NUMERIC_FEATURES
+from downfield.workspace import with_known_size
 
 
 def vocabulary(plays: DataFrame, cats=CATEGORICAL_FEATURES, by: str = "posteam") -> DataFrame:
@@ -83,7 +84,7 @@ def design_matrix(
 ) -> DataFrame:
     """One row per play with a team: `features` (numeric, then indicators) and `label`."""
     numbers = F.array(*[F.col(n).cast("double") for n in numeric])
-    joined = plays.filter(F.col(by).isNotNull()).join(layout, by, "left")
+    joined = plays.filter(F.col(by).isNotNull()).join(with_known_size(layout, "layout"), by, "left")
     cols = [*keep, by, F.concat(numbers, _indicators(cats)).alias("features")]
     if label:
         cols.append(F.col(label).alias("label"))
@@ -116,7 +117,7 @@ def standardize(rows: DataFrame, stats: DataFrame, by: str = "posteam", col: str
         s = F.element_at(F.col("_sds"), i + 1)
         return F.when(x.isNull(), F.lit(None).cast("double")).when((s == 0) | s.isNull(), F.lit(0.0)).otherwise((x - m) / s)
 
-    return rows.join(stats, by, "left").withColumn(out, F.transform(F.col(col), scale)).drop("_means", "_sds")
+    return rows.join(with_known_size(stats, "column-stats"), by, "left").withColumn(out, F.transform(F.col(col), scale)).drop("_means", "_sds")
 
 
 def balanced_weights(train: DataFrame, by: str = "posteam", label: str = "label") -> DataFrame:

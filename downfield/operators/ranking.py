@@ -88,37 +88,27 @@ def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
     return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in cols])
 
 
-def ordered_rank(
-    df: DataFrame,
-    by: list[str],
-    order_cols: list[str],
-    spread_col: str,
-    buckets: int = 4096,
-) -> DataFrame:
+SLICES = 64
+
+
+def ordered_rank(df: DataFrame, by: list[str], order_cols: list[str], spread_col: str) -> DataFrame:
     """Add `_rank`: the 1-based row number in `order_cols` order (ascending, nulls first) within `by`.
 
     The same as `row_number()` over a window per group, without sorting a
     group in one task. `spread_col` is a numeric column of `order_cols`; the
-    columns before it form a prefix. Per group, the range of `spread_col` is
-    cut into `buckets` equal slices, so (prefix, slice) follows the order.
-    Rows are counted per (group, prefix, slice), cumulative counts give each
-    slice's offset, and rows are numbered only inside their slice. Ties in
-    the order are numbered in no fixed order, as by `row_number()`.
+    columns before it form a prefix. Per group, a sketch of `spread_col`'s
+    quantiles bounds SLICES slices of about equal numbers of rows, so far-off
+    values do no harm, and (prefix, slice) follows the order. Rows are counted
+    per (group, prefix, slice), cumulative counts give each slice's offset, and
+    rows are numbered only inside their slice. Ties in the order are numbered
+    in no fixed order, as by `row_number()`.
     """
-    pos = order_cols.index(spread_col)
-    prefix = order_cols[:pos]
-    bounds = df.groupBy(*by).agg(
-        F.min(spread_col).cast("double").alias("_rank_lo"), F.max(spread_col).cast("double").alias("_rank_hi")
-    )
-    width = F.col("_rank_hi") - F.col("_rank_lo") + F.lit(1.0)
-    slice_of = F.least(
-        F.lit(buckets - 1).cast("bigint"),
-        F.floor((F.col(spread_col).cast("double") - F.col("_rank_lo")) / width * F.lit(float(buckets))).cast("bigint"),
-    )
-    # Nulls sort first: slice -1 (`least` would skip a null, so test for it).
-    slice_or_first = F.when(F.col(spread_col).isNull(), F.lit(-1).cast("bigint")).otherwise(slice_of)
-    b = _join_null_safe(df, bounds, by).withColumn("_rank_slice", slice_or_first)
-    b = b.drop("_rank_lo", "_rank_hi")
+    prefix = order_cols[: order_cols.index(spread_col)]
+    quantiles = F.percentile_approx(spread_col, [i / SLICES for i in range(1, SLICES)])
+    bounds = df.groupBy(*by).agg(F.array_distinct(quantiles).alias("_rank_bounds"))
+    # Nulls sort first.
+    slice_of = F.when(F.col(spread_col).isNull(), -1).otherwise(F.size(F.filter("_rank_bounds", lambda bound: bound < F.col(spread_col))))
+    b = _join_null_safe(df, bounds, by).withColumn("_rank_slice", slice_of).drop("_rank_bounds")
     counts = b.groupBy(*by, *prefix, "_rank_slice").agg(F.count(F.lit(1)).alias("_rank_n"))
     before = (
         Window.partitionBy(*by)

@@ -17,6 +17,8 @@ in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,9 +120,12 @@ def _is_one(c: str) -> Column:
     return F.col(c).eqNullSafe(1)
 
 
-def play_rows(plays: DataFrame, seasons: DataFrame, teams: DataFrame, games: DataFrame, existing: DataFrame) -> DataFrame:
-    """Stored play rows for plays with an offence team, numbered after existing ones."""
-    resolved = resolve_keys(plays.filter(F.col("posteam").isNotNull()), seasons, teams, games)
+def play_rows(plays: DataFrame, seasons: DataFrame, teams: DataFrame, games: DataFrame, existing: DataFrame, stage: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Stored play rows for plays with an offence team, numbered after existing ones.
+
+    Numbering reads its input several times; `stage` may write it once before.
+    """
+    resolved = stage(resolve_keys(plays.filter(F.col("posteam").isNotNull()), seasons, teams, games))
     flags = situation_flag_columns()
     last = existing.groupBy("game_id").agg(F.max(F.col("id") % PLAY_ID_STRIDE).alias("_last"))
     # Numbered in feed-key order inside the game, in play-id slices, so one game

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from downfield.config import MODELLED_PLAY_TYPES
+from downfield.workspace import with_known_size
 
 
 def _ranked(df: DataFrame, count_col: str, tie_col: str) -> DataFrame:
@@ -127,10 +128,10 @@ def with_tendency_rates(df: DataFrame, by: str = "posteam") -> DataFrame:
 
     The rates are a partial-then-final aggregate joined back on the team: a
     whole-partition window would move every play of a team to one task.
-    The rate table has one row per team and is broadcast by adaptive
-    execution once its size is known.
+    The rate table has one row per team and is written first, so that plays are
+    not shuffled by team to meet it.
     """
-    rates = tendency_rates(df, by).drop("plays")
+    rates = with_known_size(tendency_rates(df, by).drop("plays"), "tendency-rates")
     return df.join(rates, by, "left")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from downfield.functions import text
@@ -126,26 +126,31 @@ def game_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def label_substrings(games: DataFrame) -> DataFrame:
-    """Every distinct substring of each game's lower-cased label.
+PIECE = 3
 
-    Turns "label contains text" into an equi-join on the text, so searches
-    are matched by hash join instead of comparing every search with every
-    game. Labels are short, so a game yields a few hundred substrings.
+
+def _pieces(text: Column, size: Column | int) -> Column:
+    """All different stretches of `size` characters; none of a shorter text."""
+    starts = F.sequence(F.lit(1), F.length(text) - size + 1)
+    return F.when(F.length(text) >= size, F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(size)))))
+
+
+def games_with_text(games: DataFrame, searches: DataFrame) -> DataFrame:
+    """Pairs of search and game of one season whose lower-cased label holds the search's `needle`.
+
+    An index of all labels' pieces of up to PIECE characters brings them
+    together: each search looks up the one of its own pieces that fewest
+    labels hold, and the whole text is compared there.
     """
-    low = F.lower(F.col("label"))
-    starts = games.select("id", "season", low.alias("_low"), F.explode(F.sequence(F.lit(1), F.length(low))).alias("_i"))
-    subs = starts.select(
-        "id",
-        "season",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.length("_low") - F.col("_i") + 1),
-                lambda n: F.substring(F.col("_low"), F.col("_i"), n),
-            )
-        ).alias("needle"),
-    )
-    return subs.distinct()
+    low = F.lower("label")
+    every = F.explode(F.concat(*(F.coalesce(_pieces(low, n), F.array()) for n in range(1, PIECE + 1)))).alias("piece")
+    index = games.select("id", "season", low.alias("low"), every)
+    counts = index.groupBy("piece").count()
+    needles = searches.select("needle").distinct()
+    rarest = needles.select("needle", F.explode(_pieces(F.col("needle"), F.least(F.lit(PIECE), F.length("needle")))).alias("piece")).join(counts, "piece")
+    rarest = rarest.groupBy("needle").agg(F.min_by("piece", F.struct("count", "piece")).alias("piece"))
+    found = searches.join(rarest, "needle").join(index, ["season", "piece"])
+    return found.where(F.contains("low", "needle")).select("search_id", "id")
 
 
 def search_games(games: DataFrame, searches: DataFrame, years: list[int]) -> DataFrame:
@@ -163,7 +168,7 @@ def search_games(games: DataFrame, searches: DataFrame, years: list[int]) -> Dat
         F.lower("query_text").alias("needle"),
     )
     has_text = F.col("needle").isNotNull() & (F.col("needle") != "")
-    by_text = s.filter(has_text).join(label_substrings(games), ["needle", "season"]).select("search_id", "id")
+    by_text = s.filter(has_text).transform(lambda some: games_with_text(games, some))
     by_season = s.filter(~has_text | F.col("needle").isNull()).join(games.select("id", "season"), "season")
     return by_text.unionByName(by_season.select("search_id", "id"))
 
@@ -214,9 +219,9 @@ def team_abbr_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_context(store: StarStore, selections: DataFrame) -> DataFrame:
     """Resolve chosen (season_id, game_id, team_id) to year, game heading and team name.
 
-    The game must belong to the chosen season and the team must play in the
-    chosen game; otherwise that field stays blank (null), as does any field
-    whose id is unknown.
+    The heading is blank (null) unless the game belongs to the chosen season,
+    the team's name unless it plays in the chosen game, whatever the season.
+    A field whose id is unknown is blank as well.
     """
     seasons = store.read("season").select(F.col("id").alias("season_id"), "year")
     games = labelled_games(store).select(
@@ -233,7 +238,7 @@ def selection_context(store: StarStore, selections: DataFrame) -> DataFrame:
         .join(teams, "team_id", "left")
     )
     game_ok = F.col("_game_season").eqNullSafe(F.col("season_id"))
-    team_ok = game_ok & ((F.col("team_id") == F.col("home_team_id")) | (F.col("team_id") == F.col("away_team_id")))
+    team_ok = ((F.col("team_id") == F.col("home_team_id")) | (F.col("team_id") == F.col("away_team_id")))
     return joined.select(
         *selections.columns,
         "year",

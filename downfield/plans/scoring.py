@@ -12,9 +12,10 @@ reads only its team's files, and the branches are unioned into one result.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.config import FOREST_NUMERIC_FEATURES
@@ -52,8 +53,11 @@ def stored_plays_with_team(store: StarStore) -> DataFrame:
     return store.read("play").join(teams, "posteam_id")
 
 
-def scoring_rows(plays: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Each play's design row in its team's training column order; teams without a manifest row drop out."""
+def scoring_rows(plays: DataFrame, manifest: DataFrame, number: Callable[[str], Column] = _stored_value) -> DataFrame:
+    """Each play's design row in its team's training column order; teams without a manifest row drop out.
+
+    `number` gives the column behind a numeric feature's name.
+    """
 
     def value(n):
         expr = F.when(
@@ -62,7 +66,7 @@ def scoring_rows(plays: DataFrame, manifest: DataFrame) -> DataFrame:
             F.lit(1.0),
         ).otherwise(F.lit(0.0))
         for name in reversed(FOREST_NUMERIC_FEATURES):
-            expr = F.when(n == F.lit(name), _stored_value(name)).otherwise(expr)
+            expr = F.when(n == F.lit(name), number(name)).otherwise(expr)
         return expr
 
     joined = plays.join(manifest.select("posteam", "feature_names"), "posteam")
@@ -76,7 +80,7 @@ def scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict(registry: ModelRegistry, rows: DataFrame, keep: list[str]) -> DataFrame:
-    """Predicted class per row, null for a team without a model.
+    """Predicted class and the `probabilities` of all classes per row, null for a team without a model.
 
     Missing values are filled with the team's stored training medians. The
     filled rows are written once partitioned by team, and each model reads
@@ -96,11 +100,12 @@ def predict(registry: ModelRegistry, rows: DataFrame, keep: list[str]) -> DataFr
         scored = model.transform(part).select(
             *keep,
             F.element_at(F.col("labels"), F.col("prediction").cast("int") + 1).alias("predicted"),
+            F.map_from_arrays("labels", vector_to_array("probability")).alias("probabilities"),
         )
         branches.append(scored)
     stored = spark.read.schema(prepared.schema).parquet(path)
     unmodelled = stored.filter(~F.col("posteam").isin(list(models)) | F.col("posteam").isNull()).select(
-        *keep, F.lit(None).cast("string").alias("predicted")
+        *keep, F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("map<string, double>").alias("probabilities")
     )
     out = unmodelled
     for b in branches:
@@ -116,7 +121,7 @@ def score_plays(spark: SparkSession, registry: ModelRegistry, plays: DataFrame)
     no_model = with_features.join(manifest.select("posteam"), "posteam", "left_anti").select(
         *keep, F.lit(None).cast("string").alias("predicted")
     )
-    return predict(registry, modelled, keep).unionByName(no_model)
+    return predict(registry, modelled, keep).drop("probabilities").unionByName(no_model)
 
 
 def score_all_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,3 +269,22 @@ SELECT code, CAST(NULL AS BIGINT), CAST(id AS BIGINT) FROM second_ids
 INCREMENTAL_STAR_LOAD_SQL = "WITH" + INCREMENTAL_STAR_LOAD_SQL
 # Combined plays held back from the play table because no team had the ball.
 PLAY_QUARANTINE_SQL = "WITH" + COMBINED_PLAYS_SQL + "\nSELECT * FROM combined_plays WHERE posteam IS NULL"
+
+# Landed plays that lack a key part have no place; of the others, each play not stored yet is added once.
+BACKFILL_FROM_FILES_SQL = "WITH" + STAR_SQL + "," + seasons.PARSED_LINES_SQL + """,
+candidates AS (
+  SELECT l.season, (l.game_id, l.play_id) AS key,
+         l.game_id IS NULL OR l.play_id IS NULL OR l.week IS NULL OR l.home_team IS NULL OR l.away_team IS NULL OR l.posteam IS NULL AS is_incomplete,
+         p.id IS NOT NULL AS is_stored
+  FROM landed l LEFT JOIN play_t p ON p.feed_game_id = l.game_id AND p.feed_play_id = l.play_id
+  WHERE l.play_type IN ('pass', 'run', 'punt', 'field_goal') AND l.two_point_attempt IS DISTINCT FROM 1 AND l.season BETWEEN 2020 AND 2024
+),
+counts AS (
+  SELECT season, COUNT(*) AS candidates, COUNT(*) FILTER (WHERE is_incomplete) AS incomplete,
+         COUNT(DISTINCT key) FILTER (WHERE NOT is_incomplete AND NOT is_stored) AS added
+  FROM candidates GROUP BY season
+)
+SELECT season, candidates, incomplete, candidates - incomplete - added AS repeated, added,
+       added + (SELECT COUNT(*) FROM play_t p WHERE p.season = c.season) AS plays
+FROM counts c
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.workspace import with_known_size
+
 ROWS_PER_FILE = 2_000_000
 
 
@@ -19,22 +21,19 @@ def write_by_group(
     df: DataFrame, path: str, group: str, key_cols: list[str], rows_per_file: int = ROWS_PER_FILE
 ) -> None:
     """Write `df` below `path`, partitioned by `group`, `key_cols` spreading a group over its files."""
-    # One row per group (a bounded domain such as teams): its file count. The table is
-    # broadcast to the rows, and its total sets how many write tasks there are.
-    files = df.groupBy(group).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files")
-    ).cache()
+    # One row per group: its file count. The total sets how many write tasks there are.
+    count = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files")
+    files = with_known_size(df.groupBy(group).agg(count), "files-of-groups")
     total = files.agg(F.sum("_files")).first()[0] or 1
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.col("_files"))
     (
-        df.join(F.broadcast(files), [group], "left")
+        df.join(files, [group], "left")
         .withColumn("_file", F.coalesce(spread, F.lit(0)))
         .repartition(int(total), group, "_file")
         .drop("_files", "_file")
         .write.partitionBy(group)
         .parquet(path)
     )
-    files.unpersist()
 
 
 def read_group(spark: SparkSession, path: str, schema, group: str, value: str) -> DataFrame:

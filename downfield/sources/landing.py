@@ -9,8 +9,8 @@ Parsing is plain Spark SQL on each line: the quote state of a line comes
 from removing quoted segments, and fields are cut with one regular
 expression whose loops are possessive, so long quoted texts cost linear
 time. The header of each file is parsed once and joined to its data lines;
-the header table has one row per file and is broadcast by adaptive
-execution once its size is known.
+the header table has one row per file and is written first, so that Spark can
+send it to the lines.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from downfield.schema import EXPECTED_HEADER_COLUMNS, LANDED_COLUMNS, LANDED_TYPES
+from downfield.workspace import with_known_size
 
 # Base name of a season file; group 1 is the year.
 SEASON_FILE_PATTERN = r"(?:^|/)play_by_play_([0-9]+)\.csv$"
@@ -90,7 +91,9 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     data = _tagged(lines).filter(F.col("_season").isNotNull() & (F.col("line_no") > 1))
-    return data.join(headers(lines).select("file_name", "header"), "file_name", "inner")
+    # One row per file, so that the lines need not be shuffled by file.
+    heads = with_known_size(headers(lines).select("file_name", "header"), "headers")
+    return data.join(heads, "file_name", "inner")
 
 
 def _defect(line: Column, header: Column) -> Column:

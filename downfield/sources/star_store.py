@@ -70,7 +70,7 @@ class StarStore:
                 case "game":
                     rows = star.game_rows(plays, games, seasons, teams)
                 case "play":
-                    rows = star.play_rows(plays, seasons, teams, games, stored)
+                    rows = star.play_rows(plays, seasons, teams, games, stored, self._stage)
             paths = now.folders.get(name, {}).get("", []) + self.tables.write(name, rows)[""]
             now = State(now.number, now.folders | {name: {"": paths}})
         return now.folders

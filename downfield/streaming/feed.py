@@ -19,6 +19,10 @@ from downfield.sources.current_table import CurrentPlaysTable
 from downfield.workspace import shared_dir
 
 
+# Each batch costs one merge or scoring round, however many files it has.
+FILES_PER_BATCH = 200
+
+
 def start_feed_upsert(spark: SparkSession, feed_path: str, table: CurrentPlaysTable, checkpoint: str, available_now=True):
     """Start the stream over the files named like `feed_path` in its folder.
 
@@ -30,7 +34,7 @@ def start_feed_upsert(spark: SparkSession, feed_path: str, table: CurrentPlaysTa
 
     writer = (
         spark.readStream.schema(PLAY_FEED_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .option("pathGlobFilter", os.path.basename(feed_path))
         .parquet(os.path.dirname(feed_path))
         .writeStream.foreachBatch(upsert)

@@ -31,6 +31,10 @@ REQUEST_SCHEMA = T.StructType(
 ANSWER_SCHEMA = "request_id bigint, matched boolean, actual string, predicted string"
 
 
+# Each batch costs one merge or scoring round, however many files it has.
+FILES_PER_BATCH = 200
+
+
 def start_request_scoring(spark, requests_path, plays, registry, out, checkpoint, available_now=True):
     def answer(batch: DataFrame, batch_id: int) -> None:
         wanted = batch.select(
@@ -42,7 +46,7 @@ def start_request_scoring(spark, requests_path, plays, registry, out, checkpoint
 
     writer = (
         spark.readStream.schema(REQUEST_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .option("pathGlobFilter", os.path.basename(requests_path))
         .parquet(os.path.dirname(requests_path))
         .writeStream.foreachBatch(answer)

@@ -15,7 +15,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -51,3 +51,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder below the work root, for results that later jobs reuse."""
     return os.path.join(work_root(spark), "downfield", *parts)
+
+
+def with_known_size(table: DataFrame, job: str) -> DataFrame:
+    """Write a table that is probably small and read it back.
+
+    Spark then knows its size before it plans a join with it: a small table is
+    sent to the rows it is joined with, and those are not shuffled. A large one
+    is joined like any other.
+    """
+    path = new_run_dir(table.sparkSession, job)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)

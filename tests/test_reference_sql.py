@@ -53,6 +53,7 @@ CASES = {
     "load_star_modes": (star.load_star_modes, star.LOAD_STAR_MODES_SQL),
     "incremental_star_load": (star.incremental_star_load, star.INCREMENTAL_STAR_LOAD_SQL),
     "delete_season_cascade": (star.delete_season_cascade, star.DELETE_SEASON_CASCADE_SQL),
+    "backfill_from_files": (star.backfill_from_files, star.BACKFILL_FROM_FILES_SQL),
     "season_list": (browse.season_list, browse.SEASON_LIST_SQL),
     "season_games": (browse.season_games, browse.SEASON_GAMES_SQL),
     "game_teams": (browse.game_teams, browse.GAME_TEAMS_SQL),
