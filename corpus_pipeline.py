@@ -8,6 +8,7 @@ documents are stored as Parquet, so a lost executor costs no earlier stage.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,24 @@ from downfield.llm.components import stored
 from downfield.sources.tables import read_table
 from downfield.workspace import new_run_dir
 
+ROWS_PER_BATCH = 1000
 
+
+def small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let rows travel between Spark and Python in batches of ROWS_PER_BATCH, which bounds both sides' memory for long texts.
+
+    This changes the session's setting and leaves it so, since a stage runs only when its result is written.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+        return stage(spark, docs, data_dir)
+
+    return run_stage
+
+
+@small_batches
 def in_some_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any language: null and empty texts, and those without a letter.
 
@@ -28,25 +46,29 @@ def in_some_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return found.withColumn("lang", F.coalesce("lang", "_language.lang")).select(docs.columns)
 
 
+@small_batches
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut lines that other documents have already; every document stays."""
+    """Cut lines that other documents have already; every document stays, null and empty texts as they are."""
     found = repeated_lines.drop_repeated_lines(docs, new_run_dir(spark, "lines"))
     return found.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
+@small_batches
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; texts without words are copies only if they are equal."""
     return near_copies.drop_near_copies(docs, new_run_dir(spark, "near-copies")).select(docs.columns)
 
 
+@small_batches
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
+    """Drop documents that contain an item of the benchmark; null and empty texts contain none and stay."""
     found = contamination.find_items(docs, read_table(spark, data_dir, "benchmark"), into="_leaks")
     return found.where(F.size("_leaks") == 0).select(docs.columns)
 
 
+@small_batches
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every text, and decode it again as a trainer will see it."""
+    """Encode every text, and decode it again as a trainer will see it; null and empty texts have no tokens."""
     encoded = bpe.encode(docs, bpe.read_vocabulary(spark), into="_tokens", back=True)
     return encoded.select("doc_id", "lang", "source", "_tokens.*")
 
