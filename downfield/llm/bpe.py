@@ -237,6 +237,9 @@ def encode(docs: DataFrame, vocabulary: Broadcast, text: str = "text", into: str
                     fields["decoded"] = pa.array([codec.decode(x.as_py()) for x in ids], pa.string())
                 found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, len(texts)).columns, found], [*batch.schema.names, into])
+                # Whole rows pass through here, which leaves less room for memories.
+                if len(codec.known) > REMEMBERED // 8:
+                    codec.forget()
         # The worker lives on and goes to other work.
         codec.forget()
 
