@@ -88,23 +88,20 @@ def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
     return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in cols])
 
 
-SLICES = 64
-
-
-def ordered_rank(df: DataFrame, by: list[str], order_cols: list[str], spread_col: str) -> DataFrame:
+def ordered_rank(df: DataFrame, by: list[str], order_cols: list[str], spread_col: str, buckets: int = 64) -> DataFrame:
     """Add `_rank`: the 1-based row number in `order_cols` order (ascending, nulls first) within `by`.
 
     The same as `row_number()` over a window per group, without sorting a
     group in one task. `spread_col` is a numeric column of `order_cols`; the
     columns before it form a prefix. Per group, a sketch of `spread_col`'s
-    quantiles bounds SLICES slices of about equal numbers of rows, so far-off
+    quantiles bounds `buckets` slices of about equal numbers of rows, so far-off
     values do no harm, and (prefix, slice) follows the order. Rows are counted
     per (group, prefix, slice), cumulative counts give each slice's offset, and
     rows are numbered only inside their slice. Ties in the order are numbered
     in no fixed order, as by `row_number()`.
     """
     prefix = order_cols[: order_cols.index(spread_col)]
-    quantiles = F.percentile_approx(spread_col, [i / SLICES for i in range(1, SLICES)])
+    quantiles = F.percentile_approx(spread_col, [i / buckets for i in range(1, buckets)])
     bounds = df.groupBy(*by).agg(F.array_distinct(quantiles).alias("_rank_bounds"))
     # Nulls sort first.
     slice_of = F.when(F.col(spread_col).isNull(), -1).otherwise(F.size(F.filter("_rank_bounds", lambda bound: bound < F.col(spread_col))))
