@@ -1,14 +1,15 @@
 """Benchmark items that leaked into documents.
 
-Items are fingerprinted in overlapping windows: the largest power of two of
-words that fits an item twice, but eight at most. A changed word takes five
-shingles away, so an item that keeps four fifths of them has a stretch of
-unchanged words that is long enough to hold a window. Every window of those sizes in every document gets a
-fingerprint too (SimHash: the majority of the words' hash bits). Fingerprints
-are indexed in four blocks; two that differ in at most three bits have an
-equal block, so none within that radius is missed. What the index finds is
-then compared exactly: the share of the item's five-word shingles that stand
-there, weighted by how few items hold each.
+Items are fingerprinted in overlapping windows of about their own size (the
+largest power of two of words that fits) and in small ones (the largest that
+fits twice, but eight at most). A changed word takes five shingles away, so an item that keeps four fifths of them has a stretch of
+unchanged words that is long enough to hold a window. Every window of those
+sizes in every document gets a fingerprint too (SimHash: the majority of the
+words' hash bits). Fingerprints are indexed in four blocks; two that differ in
+at most three bits have an equal block, so none within that radius is missed.
+What the index finds is then compared exactly: the share of the item's
+five-word shingles that stand there, weighted by how few items hold each. An
+item of fewer than five words is one shingle, so it is found word for word.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ class Items:
     lengths: np.ndarray
     shingles: list[np.ndarray]
     weights: list[np.ndarray]
+    shingle_sizes: list[int]
     windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # size: fingerprint, item, offset
     blocks: dict[int, list[tuple[np.ndarray, np.ndarray]]]  # size: for each block, windows by its value and where each value begins
 
@@ -70,8 +72,13 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return text_codes.word_hashes(codes, starts, ends), np.append(np.searchsorted(starts, begins), len(starts))
 
 
+def _shingles(words: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """The different shingles of all these sizes."""
+    return np.unique(np.concatenate([np.empty(0, np.uint64), *(text_codes.shingles(words, size) for size in sizes)]))
+
+
 def prepare_items(rows: list[tuple[int, str]], holders: tuple[np.ndarray, np.ndarray] | None = None) -> Items:
-    """Index items given as (id, text). Items of fewer words than a shingle cannot be told from chance and are left out.
+    """Index items given as (id, text). Items without an id or a word are left out.
 
     `holders` has all their shingles in order, and how many items of the
     whole benchmark hold each; without it, the rows are the whole benchmark.
@@ -79,15 +86,15 @@ def prepare_items(rows: list[tuple[int, str]], holders: tuple[np.ndarray, np.nda
     ids, lengths, shingles, found = [], [], [], {}
     for item, text in rows:
         words, _ = _words([text or ""])
-        if item is None or len(words) < SHINGLE:
+        if item is None or not len(words):
             continue
-        size = min(MOST_WINDOW, max(LEAST_WINDOW, 2 ** int(np.log2(len(words) // 2))))
-        _, prints = next(_fingerprints(words, [size]))
-        for offset in {*range(0, len(prints), size // 2), len(prints) - 1}:
-            found.setdefault(size, []).append((prints[offset], len(ids), offset))
+        size = 2 ** int(np.log2(min(len(words), MOST_WINDOW, max(LEAST_WINDOW, len(words) // 2))))
+        for width, prints in _fingerprints(words, [size, 2 ** int(np.log2(len(words)))]):
+            for offset in {*range(0, len(prints), max(1, width // 2)), len(prints) - 1}:
+                found.setdefault(width, []).append((prints[offset], len(ids), offset))
         ids.append(item)
         lengths.append(len(words))
-        shingles.append(np.unique(text_codes.shingles(words, SHINGLE)))
+        shingles.append(_shingles(words, [min(SHINGLE, len(words))]))
     held, counts = holders or np.unique(np.concatenate([np.empty(0, np.uint64), *shingles]), return_counts=True)
     weights = [1.0 / counts[np.searchsorted(held, x)] for x in shingles]
     windows = {size: (np.array([x[0] for x in w], np.uint64), *(np.array([x[k] for x in w]) for k in (1, 2))) for size, w in found.items()}
@@ -95,7 +102,7 @@ def prepare_items(rows: list[tuple[int, str]], holders: tuple[np.ndarray, np.nda
     for size, (prints, _, _) in windows.items():
         values = prints.view(np.uint16).reshape(-1, 4)
         blocks[size] = [(order := np.argsort(values[:, k], kind="stable"), np.searchsorted(values[order, k], np.arange(2**16 + 1))) for k in range(4)]
-    return Items(ids, np.array(lengths), shingles, weights, windows, blocks)
+    return Items(ids, np.array(lengths), shingles, weights, sorted({min(SHINGLE, n) for n in lengths}), windows, blocks)
 
 
 def _near(prints: np.ndarray, items: Items, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +120,18 @@ def _near(prints: np.ndarray, items: Items, size: int) -> tuple[np.ndarray, np.n
     return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
 
 
+def _possible(words: np.ndarray, which: np.ndarray, items: Items) -> np.ndarray:
+    """Those of the items `which` whose shingles stand in the text often enough, wherever that is.
+
+    Many items may share a wording, so all are looked at together.
+    """
+    sizes = np.array([len(items.shingles[i]) for i in which])
+    held = np.isin(np.concatenate([items.shingles[i] for i in which]), _shingles(words, items.shingle_sizes))
+    weights, begins = np.concatenate([items.weights[i] for i in which]), np.cumsum(sizes) - sizes
+    # Sums in another order may differ in their last digits.
+    return which[np.add.reduceat(weights * held, begins) >= (SIMILAR - 1e-9) * np.add.reduceat(weights, begins)]
+
+
 def _matches(texts: list[str], items: Items) -> list[dict[int, tuple[float, int]]]:
     """For each text the items in it, each with its best similarity and where it starts."""
     words, begins = _words(texts)
@@ -122,14 +141,18 @@ def _matches(texts: list[str], items: Items) -> list[dict[int, tuple[float, int]
         _, item, offset = (x[window] for x in items.windows[size])
         doc = np.searchsorted(begins, at, side="right") - 1
         inside = at + size <= begins[doc + 1]
-        for d, i, start in np.unique(np.column_stack([doc, item, at - offset])[inside], axis=0):
-            # Insertions may have moved the rest of the item, so a little more is compared on both sides.
-            spare = items.lengths[i] // 4
-            low, high = max(begins[d], start - spare), min(begins[d + 1], start + items.lengths[i] + spare)
-            shared = np.isin(items.shingles[i], text_codes.shingles(words[low:high], SHINGLE))
-            similarity = float(items.weights[i][shared].sum() / items.weights[i].sum())
-            if similarity >= SIMILAR:
-                found[d][i] = max(found[d].get(i, (0.0, 0)), (similarity, -int(max(0, start - begins[d]))))
+        places = np.unique(np.column_stack([doc, item, at - offset])[inside], axis=0)
+        for d in np.unique(places[:, 0]):
+            here = places[np.searchsorted(places[:, 0], d) : np.searchsorted(places[:, 0], d, side="right")]
+            possible = _possible(words[begins[d] : begins[d + 1]], np.unique(here[:, 1]), items)
+            for _, i, start in here[np.isin(here[:, 1], possible)]:
+                # Insertions may have moved the rest of the item, so a little more is compared on both sides.
+                spare = items.lengths[i] // 4
+                low, high = max(begins[d], start - spare), min(begins[d + 1], start + items.lengths[i] + spare)
+                shared = np.isin(items.shingles[i], text_codes.shingles(words[low:high], min(SHINGLE, items.lengths[i])))
+                similarity = float(items.weights[i][shared].sum() / items.weights[i].sum())
+                if similarity >= SIMILAR:
+                    found[d][i] = max(found[d].get(i, (0.0, 0)), (similarity, -int(max(0, start - begins[d]))))
     return found
 
 
@@ -137,7 +160,8 @@ def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The different shingles of each item (block, text), with its block."""
     for batch in batches:
         for block, text in zip(batch.column(0), batch.column(1), strict=True):
-            found = np.unique(text_codes.shingles(_words([text.as_py() or ""])[0], SHINGLE)).view(np.int64)
+            words, _ = _words([text.as_py() or ""])
+            found = _shingles(words, [min(SHINGLE, max(1, len(words)))]).view(np.int64)
             yield pa.record_batch([pa.array(np.full(len(found), block.as_py()), pa.int32()), pa.array(found)], names=["block", "shingle"])
 
 

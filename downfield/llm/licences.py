@@ -18,19 +18,19 @@ from downfield.sources.tables import read_table
 
 # Label, the phrase that must be there in full, and the notice around it.
 TEMPLATES = (
-    ("mit", "under the mit license", "under the mit license"),
-    ("apache-2", "apache license version 2", "apache license version 2"),
-    ("cc-by-nc", "cc by nc", "cc by nc"),
-    ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("gpl", "gnu general public license", "licensed under the gnu general public license"),
-    ("lgpl", "gnu lesser general public license", "under the terms of the gnu lesser general public license"),
-    ("agpl", "gnu affero general public license", "under the terms of the gnu affero general public license"),
-    ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl-2", "mozilla public license v 2", "subject to the terms of the mozilla public license v 2 0"),
-    ("isc", "permission to use copy modify and or distribute this software", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    ("mit", "under the mit license", "licensed under the mit license"),
+    ("apache-2", "apache license version 2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
+    ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("gpl", "gnu general public license", "redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("lgpl", "gnu lesser general public license", "redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "gnu affero general public license", "redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("mpl-2", "mozilla public license v 2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("isc", "permission to use copy modify and or distribute this software", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("unlicense", "free and unencumbered software released into the public domain", "this is free and unencumbered software released into the public domain"),
-    ("cc-by-sa", "cc by sa", "cc by sa"),
-    ("all-rights-reserved", "all rights reserved", "all rights reserved"),
+    ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
+    ("all-rights-reserved", "all rights reserved", "copyright all rights reserved"),
 )
 # The first templates are the phrases that are always reported.
 N_BASE = 3
@@ -91,8 +91,11 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     starts = F.flatten(
         F.transform("_anchors", lambda x: F.transform(F.try_element_at(index, x["word"]), lambda p: F.struct(p["template"].alias("template"), (x["at"] - p["offset"]).alias("start"))))
     )
+    starts = F.sort_array(starts)
     needed = F.array(*(F.lit(sum(len([k for t, k in places if t == number]) for places in postings.values())) for number in range(len(TEMPLATES))))
-    agreed = F.filter(F.array_distinct("_starts"), lambda x: (x["start"] >= 0) & (F.size(F.filter("_starts", lambda y: y == x)) >= F.get(needed, x["template"])))
+    # Equal places stand next to each other in order: the first one and the last one needed must be equal.
+    before = lambda i: F.when(i > 0, F.get("_starts", i - 1))
+    agreed = F.filter("_starts", lambda x, i: (x["start"] >= 0) & F.get("_starts", i + F.get(needed, x["template"]) - 1).eqNullSafe(x) & ~before(i).eqNullSafe(x))
 
     def verified(x: Column) -> Column:
         phrase = F.get(phrases, x["template"])

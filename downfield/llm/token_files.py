@@ -58,7 +58,7 @@ class _Writer:
         system.create_dir(path, recursive=True)
         name = f"tokens-{shard:06d}-{uuid.uuid4().hex[:8]}"
         self.uri, self.length, self.ids = f"{folder}/{name}", length, ids
-        self.schema = pa.schema({"tokens": pa.list_(ids, length), "mask": pa.list_(pa.bool_(), length)})
+        self.schema = pa.schema({"tokens": pa.list_(ids, length), "mask": pa.list_(pa.uint8(), length)})
         self.files = [system.open_output_stream(f"{path}/{name}.{kind}.arrow") for kind in ("sequences", "documents")]
         self.tokens = pa.ipc.new_file(self.files[0], self.schema)
         self.places = pa.ipc.new_file(self.files[1], PLACES)
@@ -83,7 +83,7 @@ class _Writer:
     def _flush(self, sequences: int) -> None:
         ids, size = np.concatenate(self.waiting), sequences * self.length
         self.waiting, self.n_waiting = [ids[size:].copy()], max(0, len(ids) - size)
-        mask = np.arange(size) < len(ids)
+        mask = (np.arange(size) < len(ids)).view(np.uint8)
         ids = np.concatenate([ids[:size], np.zeros(max(0, size - len(ids)), ids.dtype)])
         for a in range(0, size, self.length * SEQUENCES_PER_BATCH):
             b = a + self.length * SEQUENCES_PER_BATCH
@@ -129,7 +129,7 @@ def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
     source = pa.memory_map(at) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(at)
     batch = pa.ipc.open_file(source).get_batch(number // SEQUENCES_PER_BATCH)
     tokens, mask = (batch.column(k)[number % SEQUENCES_PER_BATCH].values for k in (0, 1))
-    return tokens.to_numpy(), mask.to_numpy(zero_copy_only=False)
+    return tokens.to_numpy(), mask.to_numpy().view(bool)
 
 
 def _documents(path: str) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

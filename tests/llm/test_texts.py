@@ -52,6 +52,8 @@ def test_token_files_round_trip(spark, docs, odd, library, tmp_path):
     first = manifest.orderBy("shard").first()
     tokens, mask = token_files.read_sequence(first["path"], 0)
     assert len(tokens) == 64 and mask.all()
+    # Both are views of the file, not copies.
+    assert not tokens.flags.owndata and not mask.flags.owndata and mask.dtype == bool
     last = token_files.read_sequence(first["path"], (first["n_ids"] - 1) // 64)[1]
     assert last.sum() == (first["n_ids"] - 1) % 64 + 1
 
@@ -120,6 +122,25 @@ def test_long_benchmark_items_found_with_scattered_changes():
     assert [set(x) for x in contamination._matches(texts, contamination.prepare_items(items))] == expected
 
 
+def test_short_benchmark_items_found_word_for_word(spark, docs, monkeypatch):
+    items = [(1, "Oslo"), (2, "north sea"), (3, "three short words"), (4, "who wrote this book"), (5, "?!")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = [(1, "In Oslo, today"), (2, "the north-sea is cold"), (3, "three short old words"), (4, "So: who wrote THIS book"), (5, "north of the sea ?!"), (6, "three short words")]
+    found = lambda: {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in contamination.find_items(docs(rows), benchmark).collect()}
+    expected = {1: [1], 2: [2], 3: [], 4: [4], 5: [], 6: [3]}
+    assert found() == expected
+    monkeypatch.setattr(contamination, "ITEMS_PER_BLOCK", 2)
+    assert {k: sorted(v) for k, v in found().items()} == expected
+
+
+def test_items_that_share_a_wording_are_told_apart():
+    asked = "read the text below with care and choose the one answer"
+    own = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(3000)]
+    items = contamination.prepare_items([(i, f"{asked} {text}") for i, text in enumerate(own)])
+    texts = [asked, f"{asked} {own[7]}", f"{asked} something else"]
+    assert [set(x) for x in contamination._matches(texts, items)] == [set(), {7}, set()]
+
+
 def test_benchmark_items_weigh_the_same_in_blocks(spark, docs, monkeypatch):
     chance = random.Random(13)
     own = [" ".join(f"w{chance.randrange(5000)}" for _ in range(40)) for _ in range(40)]
@@ -196,3 +217,9 @@ def test_licence_places_equal_a_scan_for_phrases(docs, odd):
         assert sorted((x["template"], x["start"]) for x in row["licences"] if x["template"] < licences.N_BASE) == expected
         assert row["n_words"] == len(text) and all(0 < x["score"] <= 1 for x in row["licences"])
     assert all(r["licences"] == [] for r in licences.find_licences(odd).collect())
+
+
+def test_licences_in_a_text_of_nothing_but_their_words(docs):
+    words = ["apache", "version"] * 30_000 + "apache license version 2".split()
+    found = licences.find_licences(docs([(1, " ".join(words)), (2, "a text")])).orderBy("doc_id").first()["licences"]
+    assert [(x["label"], x["start"]) for x in found] == [("apache-2", 60_000)]
