@@ -68,7 +68,7 @@ def test_one_season_gives_no_forecast(plays, tmp_root):
 
 def test_confused_situations(plays, tmp_root):
     # One run in 21 third downs looks like a pass; a team's only play cannot be predicted.
-    rows = [call(i, game_id="g", ydstogo=2.0, yardline_100=50) for i in range(40)] + [{"game_id": "g", "down": 3, "ydstogo": 2.0, "yardline_100": 50, "play_type": "run"}]
+    rows = [call(i, game_id="g", ydstogo=2.0, yardline_100=50.0) for i in range(40)] + [{"game_id": "g", "down": 3, "ydstogo": 2.0, "yardline_100": 50.0, "play_type": "run"}]
     rows += [{"game_id": "g", "posteam": "aaa"}, {"game_id": "g", "posteam": "CCC", "play_type": "punt"}]
     predicted = held_out.all_plays_predicted(plays(rows), tmp_root, SMALL)
     assert predicted.count() == len(rows) and predicted.where("predicted is null").count() == 2
