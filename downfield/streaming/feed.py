@@ -24,7 +24,7 @@ FILES_PER_BATCH = 200
 
 
 def start_feed_upsert(spark: SparkSession, feed_path: str, table: CurrentPlaysTable, checkpoint: str, available_now=True):
-    """Start the stream over the files named like `feed_path` in its folder.
+    """Start the stream over the files or folders of files named like `feed_path`.
 
     With `available_now` it processes what has landed and stops.
     """
@@ -33,10 +33,7 @@ def start_feed_upsert(spark: SparkSession, feed_path: str, table: CurrentPlaysTa
         table.merge(batch)
 
     writer = (
-        spark.readStream.schema(PLAY_FEED_SCHEMA)
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .option("pathGlobFilter", os.path.basename(feed_path))
-        .parquet(os.path.dirname(feed_path))
+        tables.stream_table(spark, feed_path, PLAY_FEED_SCHEMA, FILES_PER_BATCH)
         .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
     )

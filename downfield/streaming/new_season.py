@@ -45,13 +45,13 @@ def predict_records(registry: ModelRegistry, records: DataFrame, after: int = CO
 
 
 def start_season_predictions(spark: SparkSession, feed_path: str, registry: ModelRegistry, out: str, checkpoint: str, available_now: bool = True):
-    """Start the stream over the files named like `feed_path`; with `available_now` it stops after what has landed."""
+    """Start the stream over the files or folders of files named like `feed_path`; with `available_now` it stops after what has landed."""
 
     def score(batch: DataFrame, batch_id: int) -> None:
         predict_records(registry, batch).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
-    source = spark.readStream.schema(PLAY_FEED_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH).option("pathGlobFilter", os.path.basename(feed_path))
-    writer = source.parquet(os.path.dirname(feed_path)).writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
+    source = tables.stream_table(spark, feed_path, PLAY_FEED_SCHEMA, FILES_PER_BATCH)
+    writer = source.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 

@@ -45,10 +45,7 @@ def start_request_scoring(spark, requests_path, plays, registry, out, checkpoint
         answers.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     writer = (
-        spark.readStream.schema(REQUEST_SCHEMA)
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .option("pathGlobFilter", os.path.basename(requests_path))
-        .parquet(os.path.dirname(requests_path))
+        tables.stream_table(spark, requests_path, REQUEST_SCHEMA, FILES_PER_BATCH)
         .writeStream.foreachBatch(answer)
         .option("checkpointLocation", checkpoint)
     )

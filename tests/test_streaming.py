@@ -43,3 +43,19 @@ def test_restart_picks_up_new_files_only(spark, tmp_root):
     want = sorted(map(tuple, latest_per_key(first.unionByName(late)).select(*PLAY_FEED_COLUMNS).collect()))
     assert got == want
     assert {r.play_id: r.epa for r in table.read().collect()}[2] == -0.5
+
+
+def test_a_feed_may_be_one_file_or_a_folder_of_files(spark, tmp_root):
+    feed = spark.createDataFrame(_rows([1, 2, 3], 0, 0.1), PLAY_FEED_SCHEMA)
+    folder = os.path.join(tmp_root, "folder", "play_feed.parquet")
+    feed.repartition(3).write.parquet(folder)
+    feed.coalesce(1).write.parquet(os.path.join(tmp_root, "single"))
+    part = next(f for f in os.listdir(os.path.join(tmp_root, "single")) if f.endswith(".parquet"))
+    file = os.path.join(tmp_root, "file", "play_feed.parquet")
+    os.makedirs(os.path.dirname(file))
+    os.link(os.path.join(tmp_root, "single", part), file)
+    for path in (folder, file):
+        run = os.path.dirname(path)
+        table = CurrentPlaysTable(spark, os.path.join(run, "current"))
+        start_feed_upsert(spark, path, table, os.path.join(run, "checkpoint")).awaitTermination()
+        assert sorted(r.play_id for r in table.read().collect()) == [1, 2, 3]
