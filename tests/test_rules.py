@@ -110,3 +110,11 @@ def test_late_records_use_utc_day(spark):
     feed = spark.createDataFrame(_feed_rows(), FEED)
     late = current.late_records(current.latest_per_key(feed)).collect()
     assert [(r.play_id, r.days_late) for r in late] == [(1, 3)]
+
+
+def test_latest_where_counts_records_that_do_not_qualify(spark):
+    t = lambda hour: dt.datetime(2023, 10, 1, hour)
+    rows = [("a", 1, t(1), "run", 5), ("a", 1, t(2), None, 6), ("a", 2, t(1), None, 7), ("a", 2, t(3), "run", 8), ("a", 3, t(1), "punt", 9)]
+    feed = spark.createDataFrame(rows, "game_id string, play_id int, ingested_at timestamp, play_type string, down int")
+    found = current.latest_where(feed, F.col("play_type") == "run")
+    assert found.columns == feed.columns and [tuple(r) for r in found.collect()] == [rows[3]]
