@@ -97,3 +97,12 @@ def test_ordered_rank_equals_row_number(spark):
     for r in joined.collect():
         wanted.setdefault((r["p"], r["v"]), set()).add(r["_want"])
     assert keyed == wanted
+
+
+def test_ordered_rank_of_small_and_large_groups(spark):
+    # One group is small enough for a single task, the others are cut into slices.
+    values = [(g, p, v) for g, n in (("a", 40), ("b", 5), (None, 30)) for p in (None, "x") for v in range(n)]
+    df = spark.createDataFrame(values, "g string, p string, v int").repartition(3)
+    got = ranking.ordered_rank(df, ["g"], ["p", "v"], "v", buckets=8, rows_per_task=20)
+    want = {(g, p, v): (n if p else 0) + v + 1 for g, n in (("a", 40), ("b", 5), (None, 30)) for p in (None, "x") for v in range(n)}
+    assert {(r.g, r.p, r.v): r._rank for r in got.collect()} == want and got.count() == len(want)
