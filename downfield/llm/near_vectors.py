@@ -2,7 +2,8 @@
 
 Equal vectors are taken together first. The rest are dealt to shards, each
 with a navigable graph of its own, and every vector is looked up in every
-shard. What the graphs find only serves to bring candidates together: within
+shard. A graph is written to a file by the task that builds it and read by
+those that search it, so that it never passes through a shuffle. What the graphs find only serves to bring candidates together: within
 each group so found, all pairs are verified in double precision, block by
 block. In a dense group the nearest vectors are all of the same group and hide
 those of others, so groups are searched again without their own members until
@@ -14,6 +15,7 @@ beam.
 from __future__ import annotations
 
 import math
+import uuid
 import warnings
 from collections.abc import Iterator
 
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from downfield.llm.components import LINKED, connected, linked_members, stored
 from downfield.llm.small_world import SmallWorld
 from downfield.sources.tables import read_table
-from downfield.workspace import new_run_dir
+from downfield.workspace import file_system, new_run_dir
 
 SIMILAR = 0.95
 # Searches work in single precision, so candidates may lie this much below the threshold.
@@ -36,7 +38,12 @@ BEAM, LINKS_PER_SHARD = 24, 6
 # Vectors compared with all others, and the share of its links that must be found for a vector on average.
 AUDITED, RECALL = 2000, 0.999
 
-GRAPH = "dims int, shard int, nodes binary, vectors binary, layers array<struct<members: binary, links: binary>>"
+# Vectors compared with the audited ones at once.
+TOGETHER = 1024
+# Tasks that build or search graphs: enough that few of them get two graphs.
+FEWEST_TASKS, MOST_TASKS = 64, 4000
+
+GRAPH = "dims int, shard int, path string"
 
 
 def _matrix(column: pa.ChunkedArray, dims: int) -> np.ndarray:
@@ -50,13 +57,38 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _build(key: tuple, table: pa.Table) -> pa.Table:
-    dims, shard = (x.as_py() for x in key)
-    vectors = _unit(_matrix(table.column("embedding"), dims)).astype(np.float32)
-    layers = [{"members": x.members.astype("<i8").tobytes(), "links": x.links.astype("<i4").tobytes()} for x in SmallWorld(vectors).layers]
-    kind = pa.list_(pa.struct({"members": pa.binary(), "links": pa.binary()}))
-    nodes = table.column("node").to_numpy().tobytes()
-    return pa.table({"dims": pa.array([dims], pa.int32()), "shard": pa.array([shard], pa.int32()), "nodes": [nodes], "vectors": [vectors.tobytes()], "layers": pa.array([layers], kind)})
+def _graphs(vectors: DataFrame, folder: str) -> DataFrame:
+    """Build a graph for each `dims` and `shard`, one file each below `folder`, and list the files."""
+
+    def build(key: tuple, table: pa.Table) -> pa.Table:
+        dims, shard = (x.as_py() for x in key)
+        unit = _unit(_matrix(table.column("embedding"), dims)).astype(np.float32)
+        arrays = [table.column("node").to_numpy(), unit.ravel()]
+        for layer in SmallWorld(unit).layers:
+            arrays += [layer.members.astype("<i8"), layer.links.astype("<i4").ravel()]
+        system, path = file_system(f"{folder}/files")
+        system.create_dir(path, recursive=True)
+        # A repeated task leaves an unlisted file at most.
+        name = f"{dims}-{shard}-{uuid.uuid4().hex[:8]}.arrow"
+        with system.open_output_stream(f"{path}/{name}") as file:
+            row = pa.table({str(k): pa.array([x.tobytes()], pa.large_binary()) for k, x in enumerate(arrays)})
+            with pa.ipc.new_file(file, row.schema) as writer:
+                writer.write_table(row)
+        return pa.table({"dims": pa.array([dims], pa.int32()), "shard": pa.array([shard], pa.int32()), "path": [f"{folder}/files/{name}"]})
+
+    shards = vectors.select("dims", "shard").distinct().count()
+    dealt = vectors.select("node", "dims", "embedding", "shard").repartition(min(MOST_TASKS, max(FEWEST_TASKS, shards)), "dims", "shard")
+    return stored(dealt.groupBy("dims", "shard").applyInArrow(build, GRAPH), f"{folder}/list")
+
+
+def _read_graph(uri: str, dims: int) -> tuple[np.ndarray, SmallWorld]:
+    """The nodes of a graph's vectors, and the graph."""
+    system, path = file_system(uri)
+    with system.open_input_file(path) as file:
+        row = pa.ipc.open_file(file).read_all()
+    nodes, vectors, *layers = (np.frombuffer(x[0].as_buffer(), kind) for x, kind in zip(row.columns, ["<i8", "<f4", *["<i8", "<i4"] * row.num_columns]))
+    layers = [(members, links.reshape(len(members), -1)) for members, links in zip(layers[::2], layers[1::2], strict=True)]
+    return nodes, SmallWorld(vectors.reshape(-1, dims), layers)
 
 
 def _every(n: int) -> F.Column:
@@ -70,23 +102,19 @@ def _shard(node: str, shards: int) -> F.Column:
 def _candidates(asking: DataFrame, graphs: DataFrame, blocks: int, beam: int) -> DataFrame:
     """Look vectors up in the graph of the shard beside them: pairs of near vectors, the nearest few of each shard."""
 
-    def search(graph: pa.Table, queries: pa.Table) -> pa.Table:
-        pairs = [np.empty((0, 2), np.int64)]
-        if graph.num_rows and queries.num_rows:
-            (row,) = graph.to_pylist()
-            layers = [(np.frombuffer(x["members"], "<i8"), np.frombuffer(x["links"], "<i4").reshape(len(x["members"]) // 8, -1)) for x in row["layers"]]
-            world = SmallWorld(np.frombuffer(row["vectors"], np.float32).reshape(-1, row["dims"]), layers)
-            asked, known = queries.column("node").to_numpy(), np.frombuffer(row["nodes"], np.int64)
-            ids, near = world.search(_unit(_matrix(queries.column("embedding"), row["dims"])).astype(np.float32), beam)
-            found = (near >= SIMILAR - MARGIN) & (ids >= 0) & (known[ids] != asked[:, None])
-            found &= np.cumsum(found, axis=1) <= LINKS_PER_SHARD
-            pairs.append(np.column_stack([np.repeat(asked, found.sum(1)), known[ids[found]]]))
-        both = np.concatenate(pairs)
-        return pa.table({"a": both[:, 0], "b": both[:, 1]})
-
-    asking = asking.select("node", "dims", "embedding", _shard("node", blocks).alias("block"), "shard")
-    keys = ["dims", "shard", "block"]
-    return graphs.withColumn("block", _every(blocks)).groupBy(keys).cogroup(asking.groupBy(keys)).applyInArrow(search, "a bigint, b bigint")
+    def search(key: tuple, queries: pa.Table) -> pa.Table:
+        path, dims, _ = (x.as_py() for x in key)
+        known, world = _read_graph(path, dims)
+        asked = queries.column("node").to_numpy()
+        ids, near = world.search(_unit(_matrix(queries.column("embedding"), dims)).astype(np.float32), beam)
+        found = (near >= SIMILAR - MARGIN) & (ids >= 0) & (known[ids] != asked[:, None])
+        found &= np.cumsum(found, axis=1) <= LINKS_PER_SHARD
+        return pa.table({"a": np.repeat(asked, found.sum(1)), "b": known[ids[found]]})
+
+    keys = ["path", "dims", "block"]
+    asking = asking.select("node", "dims", "embedding", _shard("node", blocks).alias("block"), "shard").join(F.broadcast(graphs), ["dims", "shard"])
+    dealt = asking.select("node", "embedding", *keys).repartition(min(MOST_TASKS, max(FEWEST_TASKS, blocks * graphs.count())), *keys)
+    return dealt.groupBy(keys).applyInArrow(search, "a bigint, b bigint")
 
 
 def _across(classes: DataFrame, candidates: DataFrame, blocks: int, shards: int, beam: int, folder: str) -> DataFrame:
@@ -114,7 +142,7 @@ def _across(classes: DataFrame, candidates: DataFrame, blocks: int, shards: int,
         own = members.select("node", "dims", "embedding", (side(F.col("digit")) + _shard("node", shards)).alias("shard"))
         asking = members.select("node", "dims", "embedding", side(1 - F.col("digit")).alias("first"), _every(shards).alias("more"))
         asking = asking.withColumn("shard", F.col("first") + F.col("more"))
-        graphs = stored(own.groupBy("dims", "shard").applyInArrow(_build, GRAPH), f"{folder}/graphs-{step}")
+        graphs = _graphs(own, f"{folder}/graphs-{step}")
         more = stored(_candidates(asking, graphs, blocks, beam), f"{folder}/more-{step}")
         if more.isEmpty():
             return groups
@@ -152,7 +180,7 @@ def _true_links(classes: DataFrame) -> dict[int, int]:
     known = classes.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (x.slice(a, TOGETHER) for x in batches for a in range(0, x.num_rows, TOGETHER)):
             dims = batch.column(1).to_numpy()
             for d, (nodes, vectors) in known.value.items():
                 some = batch.filter(pa.array(dims == d))
@@ -183,7 +211,7 @@ def group_near_vectors(vectors: DataFrame, folder: str, key: str = "vec_id", emb
     n = classes.count()
     shards, blocks = max(SHARDS, math.ceil(n / VECTORS_PER_SHARD)), max(1, math.ceil(n / QUERIES_PER_BLOCK))
 
-    graphs = stored(classes.select("node", "dims", "embedding", _shard("node", shards).alias("shard")).groupBy("dims", "shard").applyInArrow(_build, GRAPH), f"{folder}/graphs")
+    graphs = _graphs(classes.withColumn("shard", _shard("node", shards)), f"{folder}/graphs")
     wanted, beam = _true_links(classes) if n else {}, BEAM
     while True:
         asking = classes.select("node", "dims", "embedding", _every(shards).alias("shard"))

@@ -15,7 +15,6 @@ leaves an unlisted file at most.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 
 from downfield.llm.bpe import read_vocabulary, worker_codec
 from downfield.sources.tables import read_table
-from downfield.workspace import new_run_dir
+from downfield.workspace import file_system, new_run_dir
 
 SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 128
@@ -39,10 +38,6 @@ MANIFEST = "shard bigint, path string, n_ids bigint, n_docs bigint"
 PLACES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()})
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else os.path.abspath(uri))
-
-
 def id_type(vocabulary: str) -> pa.DataType:
     """The narrowest unsigned type that holds every id of the vocabulary."""
     model = json.loads(vocabulary)
@@ -54,7 +49,7 @@ class _Writer:
     """Cuts a stream of ids into sequences and writes them in batches."""
 
     def __init__(self, folder: str, shard: int, ids: pa.DataType, length: int):
-        system, path = _open(folder)
+        system, path = file_system(folder)
         system.create_dir(path, recursive=True)
         name = f"tokens-{shard:06d}-{uuid.uuid4().hex[:8]}"
         self.uri, self.length, self.ids = f"{folder}/{name}", length, ids
@@ -125,7 +120,7 @@ def write_token_files(docs: DataFrame, vocabulary: Broadcast, folder: str, key:
 
 def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence `number` of a file and its mask, as views of the mapped file where it is local."""
-    system, at = _open(f"{path}.sequences.arrow")
+    system, at = file_system(f"{path}.sequences.arrow")
     source = pa.memory_map(at) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(at)
     batch = pa.ipc.open_file(source).get_batch(number // SEQUENCES_PER_BATCH)
     tokens, mask = (batch.column(k)[number % SEQUENCES_PER_BATCH].values for k in (0, 1))
@@ -134,7 +129,7 @@ def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _documents(path: str) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
     """The documents of one file, with the crc32 of each one's ids, reading a batch of sequences at a time."""
-    systems = [_open(f"{path}.{kind}.arrow") for kind in ("sequences", "documents")]
+    systems = [file_system(f"{path}.{kind}.arrow") for kind in ("sequences", "documents")]
     tokens, places = (pa.ipc.open_file(system.open_input_file(at)) for system, at in systems)
     held, at, number = np.empty(0, "<u4"), 0, 0
     for k in range(places.num_record_batches):

@@ -181,3 +181,13 @@ def test_dense_groups_of_near_vectors_are_joined(spark, tmp_path):
     found = {r["vec_id"]: r for r in near_vectors.group_near_vectors(table, str(tmp_path)).collect()}
     assert [found[i]["n_links"] for i in range(400)] == (links.sum(1) - 1).tolist()
     assert {r["component_id"] for r in found.values()} == {0}
+
+
+def test_graphs_of_vectors_stay_out_of_the_tables(spark, tmp_path):
+    vectors = np.random.default_rng(1).normal(size=(400, 8))
+    rows = spark.createDataFrame([(k, 8, k % 2, v.tolist()) for k, v in enumerate(vectors)], "node bigint, dims int, shard int, embedding array<double>")
+    listed = near_vectors._graphs(rows, str(tmp_path)).collect()
+    assert sorted(r.shard for r in listed) == [0, 1] and all(len(str(r)) < 1000 for r in listed)
+    for row in listed:
+        nodes, graph = near_vectors._read_graph(row.path, 8)
+        assert sorted(nodes) == list(range(row.shard, 400, 2)) and len(graph.layers[0].members) == 200
