@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from downfield.operators.search import SearchSpace
 from downfield.plans.features import combined_plays
-from downfield.plans.training import ModelRegistry, team_models, train_team_forests
+from downfield.plans.training import ModelRegistry, prepare, team_models, train_team_forests
 from downfield.workspace import work_root
 
 SMALL = SearchSpace(candidates=2, trees=(3, 5), depth=(2, 4), folds=2)
@@ -61,3 +61,17 @@ def test_tiny_teams_get_a_row_and_the_league_counts_every_play(spark, small_dir)
     fixed = SearchSpace(candidates=1, trees=(3, 4), depth=(3, 4))
     league = team_models(spark, small_dir, fixed, league=True).read("summary").collect()
     assert [r["n_train"] + r["n_test"] for r in league] == [combined_plays(spark, small_dir).count()]
+
+
+def test_plays_are_read_once_for_training(spark, small_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(team):
+        seen.add(1)
+        return team
+
+    plays = combined_plays(spark, small_dir).filter(F.col("posteam").isNotNull()).localCheckpoint()
+    registry = ModelRegistry(spark, os.path.join(work_root(spark), "test-training", uuid.uuid4().hex))
+    prepared = prepare(spark, plays.withColumn("posteam", F.udf(counted)("posteam")), registry, SMALL)
+    # The filter on the team and the stored column may each call the function.
+    assert prepared.count() == plays.count() and seen.value <= 2 * plays.count()
