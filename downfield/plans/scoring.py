@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.config import FOREST_NUMERIC_FEATURES
+from downfield.config import CATEGORICAL_FEATURES, FOREST_NUMERIC_FEATURES
 from downfield.plans.star import StarStore, stored_star
 from downfield.plans.training import ModelRegistry, impute, team_models
 from downfield.sources import tables
@@ -56,21 +57,19 @@ def stored_plays_with_team(store: StarStore) -> DataFrame:
 def scoring_rows(plays: DataFrame, manifest: DataFrame, number: Callable[[str], Column] = _stored_value) -> DataFrame:
     """Each play's design row in its team's training column order; teams without a manifest row drop out.
 
-    `number` gives the column behind a numeric feature's name.
+    `number` gives the column behind a numeric feature's name. A team's columns
+    are the numeric features, the same for all teams, and then its indicators,
+    so only the indicators are looked up by name.
     """
+    numbers = F.array(*(number(name) for name in FOREST_NUMERIC_FEATURES))
 
-    def value(n):
-        expr = F.when(
-            (n == F.concat(F.lit("posteam_type_"), F.col("posteam_type")))
-            | (n == F.concat(F.lit("defteam_"), F.col("defteam"))),
-            F.lit(1.0),
-        ).otherwise(F.lit(0.0))
-        for name in reversed(FOREST_NUMERIC_FEATURES):
-            expr = F.when(n == F.lit(name), number(name)).otherwise(expr)
-        return expr
+    def indicator(name: Column) -> Column:
+        own = [name == F.concat(F.lit(f"{c}_"), F.col(c)) for c in CATEGORICAL_FEATURES]
+        return F.when(reduce(Column.__or__, own), 1.0).otherwise(0.0)
 
     joined = plays.join(manifest.select("posteam", "feature_names"), "posteam")
-    return joined.withColumn("features", F.transform("feature_names", value)).drop("feature_names")
+    indicators = F.slice("feature_names", len(FOREST_NUMERIC_FEATURES) + 1, F.size("feature_names"))
+    return joined.withColumn("features", F.concat(numbers, F.transform(indicators, indicator))).drop("feature_names")
 
 
 def scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
