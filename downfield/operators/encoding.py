@@ -91,6 +91,20 @@ def design_matrix(
     return joined.select(*cols)
 
 
+def medians_for_gaps(rows: DataFrame, col: str = "features") -> list[Column]:
+    """Per vector position, an aggregate giving the approximate median of its values.
+
+    It is null for a position where none of `rows` lacks a value: there is
+    nothing to fill, and a sketch of its values would only take memory.
+    """
+    width = rows.agg(F.max(F.size(col))).first()[0] or 0
+    if not width:
+        return []
+    value = lambda i: F.get(col, F.lit(i))
+    gaps = rows.agg(F.array(*(F.bool_or((F.size(col) > i) & value(i).isNull()) for i in range(width)))).first()[0]
+    return [F.percentile_approx(value(i), 0.5) if gap else F.lit(None).cast("double") for i, gap in enumerate(gaps)]
+
+
 def column_stats(rows: DataFrame, width: int, by: str = "posteam", col: str = "features") -> DataFrame:
     """Per team, mean and population deviation of each vector position over non-null values.
 

@@ -14,7 +14,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downfield.config import CATEGORICAL_FEATURES, FOREST_NUMERIC_FEATURES, PLAY_KEY, SEED
+from downfield.config import CATEGORICAL_FEATURES, PLAY_KEY, SEED
 from downfield.functions.flags import is_pass, with_situation_flags
 from downfield.operators import encoding, ranking
 from downfield.workspace import with_known_size
@@ -33,9 +33,7 @@ def encoded(plays: DataFrame, is_train: Column, keep: tuple[str, ...], cats: tup
     layout = encoding.indicator_layout(encoding.vocabulary(plays.where("is_train"), cats, "_all"), cats, "_all")
     rows = encoding.design_matrix(plays, layout, cats=cats, by="_all", keep=(*PLAY_KEY, *keep, "is_train"), label=None)
     rows = with_known_size(rows, "design")
-    width = rows.agg(F.max(F.size("features"))).first()[0] or len(FOREST_NUMERIC_FEATURES)
-    value = lambda i: F.try_element_at("features", F.lit(i + 1))
-    medians = rows.where("is_train").agg(F.array(*(F.percentile_approx(value(i), 0.5) for i in range(width)))).first()[0]
+    medians = rows.where("is_train").agg(F.array(*(encoding.medians_for_gaps(rows) or [F.lit(None).cast("double")]))).first()[0]
     fill = F.array(*(F.lit(float(x or 0)) for x in medians))
     return rows.withColumn("features", F.transform("features", lambda x, i: F.coalesce(x, F.get(fill, i)))).drop("_all")
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from downfield.operators import drives, expected, held_out
+from downfield.operators import drives, encoding, expected, held_out
 from downfield.schema import PLAY_FEED_COLUMNS, PLAY_FEED_SCHEMA
 
 SMALL = {"numTrees": 5, "maxDepth": 3, "seed": 1, "featureSubsetStrategy": "all"}
@@ -90,3 +90,9 @@ def test_no_plays(plays, tmp_root):
     assert held_out.all_plays_predicted(plays([]), f"{tmp_root}/a", SMALL).count() == 0
     errors = expected.call_values(plays([]), f"{tmp_root}/b", SMALL).select("n_train", "n_test", F.col("rmse"))
     assert [tuple(r) for r in errors.collect()] == [(0, 0, None)] * 2
+
+
+def test_medians_are_learned_only_where_values_lack(spark):
+    rows = spark.createDataFrame([([1.0, 5.0, None],), ([3.0, None, None],), ([9.0, 7.0],)], "features array<double>")
+    assert rows.agg(F.array(*encoding.medians_for_gaps(rows))).first()[0] == [None, 5.0, None]
+    assert encoding.medians_for_gaps(rows.limit(0)) == []
