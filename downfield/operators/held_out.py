@@ -36,8 +36,7 @@ def predictions(rows: DataFrame, folder: str, forest: dict = FOREST) -> DataFram
     """
     spark = rows.sparkSession
     rows = with_known_size(rows, "team-features")
-    width = rows.agg(F.max(F.size("features"))).first()[0] or 0
-    medians = F.array(*(F.percentile_approx(F.try_element_at("features", F.lit(i + 1)), 0.5) for i in range(width))).cast("array<double>")
+    medians = F.array(*encoding.medians_for_gaps(rows)).cast("array<double>")
     units = rows.groupBy("posteam", "variant").agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_rest"))
     learned = rows.where("is_train").groupBy("posteam", "variant").agg(medians.alias("_medians"))
     units = units.join(learned, ["posteam", "variant"], "left").withColumn("unit", F.row_number().over(Window.orderBy("posteam", "variant")))
@@ -105,7 +104,7 @@ def history_gain(plays: DataFrame, history: DataFrame, folder: str, forest: dict
     `history` has the earlier calls per play. Both forests have the same
     settings, training rows and test rows.
     """
-    rows = ranking.holdout(team_features(plays), ["posteam"], list(PLAY_KEY), TEST_FRACTION, SEED).drop("_h")
+    rows = ranking.holdout(with_known_size(team_features(plays), "situations"), ["posteam"], list(PLAY_KEY), TEST_FRACTION, SEED).drop("_h")
     earlier = F.array(*(F.col(c).cast("double") for c in HISTORY), *(F.coalesce(F.col("previous_type") == t, F.lit(False)).cast("double") for t in MODELLED_PLAY_TYPES))
     rows = rows.join(history.select(*PLAY_KEY, earlier.alias("_earlier")), list(PLAY_KEY), "left").withColumn("is_train", F.col("split") == "train")
     variants = F.explode(F.create_map(F.lit("plain"), F.col("features"), F.lit("history"), F.concat("features", "_earlier"))).alias("variant", "features")

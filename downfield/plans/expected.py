@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from downfield.config import PLAY_KEY
 from downfield.operators import drives, expected, held_out, metrics
 from downfield.plans.features import combined_plays
-from downfield.workspace import new_run_dir
+from downfield.workspace import new_run_dir, with_known_size
 
 
 def passes_and_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def confused_situations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_forest_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a team's plays are easier to predict for a forest that also knows what the team called before."""
-    plays = combined_plays(spark, data_dir).where(F.col("posteam").isNotNull())
+    plays = with_known_size(combined_plays(spark, data_dir).where(F.col("posteam").isNotNull()), "team-plays")
     return held_out.history_gain(plays, drives.calling_history(plays), new_run_dir(spark, "history-gain"))
