@@ -61,6 +61,8 @@ def test_tiny_teams_get_a_row_and_the_league_counts_every_play(spark, small_dir)
     summary = {r["posteam"]: r for r in registry.read("summary").collect()}
     assert {t: (r["n_train"], r["n_test"]) for t, r in summary.items()} == {"AAA": (0, 1), "BBB": (1, 1), "CCC": (32, 8)}
     assert summary["AAA"]["model_path"] is None and summary["BBB"]["model_path"] and summary["CCC"]["accuracy"] > 0
+    # Otherwise every pass over the plays leads them through all trees again.
+    assert all(model.getCacheNodeIds() for model in registry.load_models().values())
 
     fixed = SearchSpace(candidates=1, trees=(3, 4), depth=(3, 4))
     league = team_models(spark, small_dir, fixed, league=True).read("summary").collect()
