@@ -100,9 +100,10 @@ def medians_for_gaps(rows: DataFrame, col: str = "features") -> list[Column]:
     width = rows.agg(F.max(F.size(col))).first()[0] or 0
     if not width:
         return []
-    value = lambda i: F.get(col, F.lit(i))
-    gaps = rows.agg(F.array(*(F.bool_or((F.size(col) > i) & value(i).isNull()) for i in range(width)))).first()[0]
-    return [F.percentile_approx(value(i), 0.5) if gap else F.lit(None).cast("double") for i, gap in enumerate(gaps)]
+    # Rows of single values: one aggregate per position over whole vectors takes several times as long.
+    missing = rows.select(F.posexplode(col).alias("i", "value")).where("value is null")
+    gaps = {r["i"] for r in missing.select("i").distinct().collect()}
+    return [F.percentile_approx(F.get(col, F.lit(i)), 0.5) if i in gaps else F.lit(None).cast("double") for i in range(width)]
 
 
 def column_stats(rows: DataFrame, width: int, by: str = "posteam", col: str = "features") -> DataFrame:

@@ -19,7 +19,8 @@ from downfield.functions.flags import is_pass, with_situation_flags
 from downfield.operators import encoding, ranking
 from downfield.workspace import with_known_size
 
-FOREST = {"numTrees": 50, "maxDepth": 8, "minInstancesPerNode": 10, "seed": SEED}
+# With cacheNodeIds a pass over the rows doesn't lead each of them through every tree from the root again.
+FOREST = {"numTrees": 50, "maxDepth": 8, "minInstancesPerNode": 10, "seed": SEED, "cacheNodeIds": True}
 # Every play is predicted by the forest of the other games' part.
 GAME_PARTS = 2
 TARGETS = ("yards_gained", "epa")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from downfield.operators import drives, encoding, expected, held_out
@@ -96,3 +97,10 @@ def test_medians_are_learned_only_where_values_lack(spark):
     rows = spark.createDataFrame([([1.0, 5.0, None],), ([3.0, None, None],), ([9.0, 7.0],)], "features array<double>")
     assert rows.agg(F.array(*encoding.medians_for_gaps(rows))).first()[0] == [None, 5.0, None]
     assert encoding.medians_for_gaps(rows.limit(0)) == []
+
+
+def test_forests_keep_the_nodes_that_plays_have_reached(plays, tmp_root):
+    rows = [call(i, game_id="g", season=2022 + (i >= 30), yards_gained=float(i % 5)) for i in range(40)]
+    expected.call_values(plays(rows), tmp_root, {**expected.FOREST, "numTrees": 2, "maxDepth": 2})
+    # Otherwise every pass over the plays leads them through all trees again.
+    assert RandomForestRegressionModel.load(f"{tmp_root}/models/yards_gained").getCacheNodeIds()
